@@ -24,13 +24,15 @@ RULES = [
     "negative_volume",
 ]
 
-# Rules about line values, as predicates over typed lines.  A NULL operand never counts.
-VALUE_RULES: dict[str, Column] = {
-    "negative_open": F.col("open") < 0,
-    "negative_close": F.col("close") < 0,
-    "high_below_low": F.col("high") < F.col("low"),
-    "negative_volume": F.col("volume") < 0,
-}
+
+def value_rules() -> dict[str, Column]:
+    """Rules about line values, as predicates over typed lines.  A NULL operand never counts."""
+    return {
+        "negative_open": F.col("open") < 0,
+        "negative_close": F.col("close") < 0,
+        "high_below_low": F.col("high") < F.col("low"),
+        "negative_volume": F.col("volume") < 0,
+    }
 
 
 def header_names(header: Column | str = "header") -> Column:
@@ -45,9 +47,9 @@ def missing_header_columns(header: Column | str = "header") -> Column:
     return F.array_except(required, header_names(header))
 
 
-def line_rule_counts(typed_lines: DataFrame, value_rules: dict[str, Column] | None = None) -> DataFrame:
+def line_rule_counts(typed_lines: DataFrame, rules_in: dict[str, Column] | None = None) -> DataFrame:
     """Per batch: line count and lines breaking each value rule (repeated lines count each time)."""
-    rules = VALUE_RULES if value_rules is None else value_rules
+    rules = value_rules() if rules_in is None else rules_in
     return typed_lines.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("lines"),
         *[F.count_if(pred).alias(name) for name, pred in rules.items()],
@@ -55,13 +57,13 @@ def line_rule_counts(typed_lines: DataFrame, value_rules: dict[str, Column] | No
 
 
 def batch_rule_counts(batches: DataFrame, typed_lines: DataFrame,
-                      value_rules: dict[str, Column] | None = None) -> DataFrame:
+                      rules_in: dict[str, Column] | None = None) -> DataFrame:
     """Every batch with its line count and its violation count for each rule.
 
     ``empty`` is 1 for a batch without lines; ``missing_columns`` counts required names absent
     from the header; value rules count lines.
     """
-    rules = VALUE_RULES if value_rules is None else value_rules
+    rules = value_rules() if rules_in is None else rules_in
     counts = line_rule_counts(typed_lines, rules)
     joined = batches.join(counts, "batch_id", "left")
     lines = F.coalesce(F.col("lines"), F.lit(0)).cast("bigint")

@@ -171,3 +171,100 @@ def sma_20(spark: SparkSession, tables: str, n: int = 20) -> DataFrame:
     name = f"sma_{n}"
     out = add_moving_average(bars.curated_bars(spark, tables), n, name=name)
     return out.select("symbol", "bar_ts", "close", name)
+
+
+# DuckDB statements of what the reports above return, over the delivered tables.
+BAR_GAPS_SQL = bars.BAR_PIPELINE_CTES_SQL + """,
+dates AS (SELECT DISTINCT symbol, date FROM curated),
+pairs AS (SELECT symbol, date AS gap_start, lead(date) OVER (PARTITION BY symbol ORDER BY date) AS gap_end FROM dates),
+gaps AS (
+  SELECT symbol, gap_start, gap_end,
+    CAST((SELECT count(*) FROM range(gap_start + INTERVAL 1 DAY, gap_end, INTERVAL 1 DAY) t(d)
+          WHERE isodow(d) <= 5) AS INTEGER) AS gap_weekdays
+  FROM pairs WHERE gap_end IS NOT NULL
+)
+SELECT * FROM gaps WHERE gap_weekdays > 5
+"""
+
+STALE_SYMBOLS_SQL = bars.BAR_PIPELINE_CTES_SQL + """,
+last AS (SELECT symbol, max(date) AS last_date FROM curated GROUP BY 1)
+SELECT symbol, last_date, CAST((SELECT max(last_date) FROM last) - last_date AS INTEGER) AS days_behind
+FROM last WHERE (SELECT max(last_date) FROM last) - last_date > 10
+"""
+
+SYMBOL_COVERAGE_SQL = bars.BAR_PIPELINE_CTES_SQL + """
+SELECT symbol, min(bar_ts) AS first_bar_ts, max(bar_ts) AS last_bar_ts, count(*) AS bars,
+  count(DISTINCT date) AS dates, count(*) > count(DISTINCT date) AS intraday,
+  count(*) FILTER (WHERE close IS NULL) AS null_closes
+FROM curated GROUP BY symbol
+"""
+
+SMALL_PARTITIONS_SQL = bars.BAR_PIPELINE_CTES_SQL + """
+SELECT symbol, year, month, count(*) AS rows, count(*) < 10 AS small FROM curated GROUP BY 1, 2, 3
+"""
+
+NULL_FRACTION_SQL = bars.BAR_PIPELINE_CTES_SQL + """,
+per AS (
+  SELECT symbol, count(*) AS rows,
+    count(*) FILTER (WHERE open IS NULL OR isnan(open)) AS open,
+    count(*) FILTER (WHERE high IS NULL OR isnan(high)) AS high,
+    count(*) FILTER (WHERE low IS NULL OR isnan(low)) AS low,
+    count(*) FILTER (WHERE close IS NULL OR isnan(close)) AS close,
+    count(*) FILTER (WHERE volume IS NULL) AS volume,
+    count(*) FILTER (WHERE adj_close IS NULL) AS adj_close,
+    count(*) FILTER (WHERE memo IS NULL) AS memo
+  FROM curated GROUP BY symbol
+)
+SELECT symbol, column_name, rows, CAST(nulls AS BIGINT) AS nulls, nulls / rows AS null_fraction
+FROM per UNPIVOT (nulls FOR column_name IN (open, high, low, close, volume, adj_close, memo))
+"""
+
+OHLC_RANGE_VIOLATIONS_SQL = bars.BAR_PIPELINE_CTES_SQL + """
+SELECT symbol, bar_ts, open, high, low, close,
+  concat_ws(',', CASE WHEN open > high THEN 'open_above_high' END, CASE WHEN open < low THEN 'open_below_low' END,
+            CASE WHEN close > high THEN 'close_above_high' END, CASE WHEN close < low THEN 'close_below_low' END) AS issue
+FROM curated
+WHERE open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
+  AND (open > high OR open < low OR close > high OR close < low)
+"""
+
+INTRADAY_TO_DAILY_SQL = bars.BAR_PIPELINE_CTES_SQL + """
+SELECT symbol, date, arg_min_null(open, bar_ts) AS open, max(high) AS high, min(low) AS low,
+  arg_max_null(close, bar_ts) AS close, CAST(sum(volume) AS BIGINT) AS volume, count(*) AS bars
+FROM curated GROUP BY symbol, date
+"""
+
+INTRADAY_TO_HOURLY_SQL = bars.BAR_PIPELINE_CTES_SQL + """
+SELECT symbol, date_trunc('hour', bar_ts) AS hour_start, arg_min_null(open, bar_ts) AS open, max(high) AS high,
+  min(low) AS low, arg_max_null(close, bar_ts) AS close, CAST(sum(volume) AS BIGINT) AS volume, count(*) AS bars
+FROM curated GROUP BY 1, 2
+"""
+
+DAILY_TOP_MOVERS_SQL = bars.BAR_PIPELINE_CTES_SQL + """,
+daily AS (SELECT symbol, date, arg_max_null(close, bar_ts) AS close FROM curated GROUP BY 1, 2),
+ret AS (
+  SELECT symbol, date, CASE WHEN lag(close) OVER w <> 0 THEN (close - lag(close) OVER w) / lag(close) OVER w END AS day_return
+  FROM daily WINDOW w AS (PARTITION BY symbol ORDER BY date)
+),
+ranked AS (
+  SELECT date, 'gainer' AS side, CAST(row_number() OVER (PARTITION BY date ORDER BY day_return DESC, symbol) AS INTEGER) AS rank,
+    symbol, day_return FROM ret WHERE day_return IS NOT NULL
+  UNION ALL
+  SELECT date, 'loser', CAST(row_number() OVER (PARTITION BY date ORDER BY day_return ASC, symbol) AS INTEGER),
+    symbol, day_return FROM ret WHERE day_return IS NOT NULL
+)
+SELECT * FROM ranked WHERE rank <= 10
+"""
+
+MONTHLY_RETURNS_SQL = bars.BAR_PIPELINE_CTES_SQL + """,
+m AS (SELECT symbol, year, month, arg_max(close, bar_ts) AS month_close FROM curated WHERE close IS NOT NULL GROUP BY 1, 2, 3)
+SELECT symbol, year, month, month_close, lag(month_close) OVER w AS prev_close,
+  CASE WHEN lag(month_close) OVER w <> 0 THEN month_close / lag(month_close) OVER w - 1 END AS monthly_return
+FROM m WINDOW w AS (PARTITION BY symbol ORDER BY year, month)
+"""
+
+SMA_20_SQL = bars.BAR_PIPELINE_CTES_SQL + """
+SELECT symbol, bar_ts, close,
+  avg(close) OVER (PARTITION BY symbol ORDER BY bar_ts ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS sma_20
+FROM curated
+"""

@@ -205,3 +205,125 @@ def restated_bars(spark: SparkSession, tables: str) -> DataFrame:
         F.max_by("close", order).alias("final_close"),
     )
     return g.where(F.col("versions") > 1)
+
+
+# DuckDB statements of what the reports above return, over the delivered tables.
+READ_BAR_FILES_SQL = bars.BAR_PIPELINE_CTES_SQL + """
+SELECT t.batch_id, t.line_no, t.symbol, t.bar_ts, t.open, t.high, t.low, t.close, t.volume, t.bad_cells,
+  b.ingestion_timestamp
+FROM typed_bad t LEFT JOIN load_batches b USING (batch_id)
+"""
+
+REJECTED_BATCHES_SQL = bars.BAR_PIPELINE_CTES_SQL + """
+SELECT batch_id, symbol, ingestion_timestamp, rule,
+  CAST(CASE rule WHEN 'negative_open' THEN negative_open WHEN 'negative_close' THEN negative_close
+       WHEN 'high_below_low' THEN high_below_low WHEN 'negative_volume' THEN negative_volume ELSE 0 END AS BIGINT)
+    AS violations
+FROM verdicts WHERE rule IS NOT NULL
+"""
+
+BATCH_VALIDATION_REPORT_SQL = bars.BAR_PIPELINE_CTES_SQL + """
+SELECT batch_id, rule, CAST(violations AS BIGINT) AS violations, violations = 0 AS passed
+FROM counted UNPIVOT (violations FOR rule IN
+  (empty, missing_columns, negative_open, negative_close, high_below_low, negative_volume))
+"""
+
+RAW_ZONE_LATEST_PER_DAY_SQL = bars.BAR_PIPELINE_CTES_SQL + """
+SELECT symbol, CAST(ingestion_timestamp AS DATE) AS ingestion_date,
+  arg_max(batch_id, (ingestion_timestamp, batch_id)) AS batch_id,
+  arg_max(lines, (ingestion_timestamp, batch_id)) AS lines,
+  count(*) - 1 AS replaced
+FROM accepted GROUP BY 1, 2
+"""
+
+DAILY_LOAD_SUMMARY_SQL = bars.BAR_PIPELINE_CTES_SQL + """
+SELECT CAST(ingestion_timestamp AS DATE) AS ingestion_date, count(*) AS files,
+  count(*) FILTER (WHERE rule IS NULL) AS accepted, count(*) FILTER (WHERE rule IS NOT NULL) AS rejected,
+  coalesce(sum(lines) FILTER (WHERE rule IS NULL), 0) AS lines_accepted, count(DISTINCT symbol) AS symbols
+FROM verdicts GROUP BY 1
+"""
+
+REPEATED_FILES_SQL = bars.BAR_PIPELINE_CTES_SQL + """,
+content AS (
+  SELECT batch_id, list_sort(list(struct_pack(date, open, high, low, close, volume, adj_close, memo))) AS c
+  FROM bar_lines GROUP BY batch_id
+),
+b AS (
+  SELECT v.batch_id, v.symbol, v.ingestion_timestamp, v.rule IS NULL AS accepted, c.c
+  FROM verdicts v JOIN content c USING (batch_id)
+),
+firsts AS (
+  SELECT *, first_value(batch_id) OVER w AS first_batch_id, first_value(ingestion_timestamp) OVER w AS first_ts
+  FROM b WINDOW w AS (PARTITION BY symbol, c ORDER BY ingestion_timestamp, batch_id)
+)
+SELECT batch_id, first_batch_id, symbol,
+  CAST(date_diff('second', first_ts, ingestion_timestamp) AS BIGINT) AS seconds_apart, accepted
+FROM firsts WHERE batch_id <> first_batch_id
+"""
+
+SYMBOL_VARIANTS_SQL = """
+WITH per AS (
+  SELECT upper(trim(b.symbol)) AS normalised, b.symbol AS spelling, count(*) AS files,
+    coalesce(sum(n), 0) AS lines
+  FROM load_batches b LEFT JOIN (SELECT batch_id, count(*) AS n FROM bar_lines GROUP BY 1) l USING (batch_id)
+  GROUP BY 1, 2
+)
+SELECT normalised, spelling, files, CAST(lines AS BIGINT) AS lines FROM per
+WHERE normalised IN (SELECT normalised FROM per GROUP BY 1 HAVING count(*) > 1)
+"""
+
+SOURCE_QUALITY_SQL = bars.BAR_PIPELINE_CTES_SQL + """,
+cells AS (
+  SELECT batch_id,
+    sum(CAST((date_text IS NULL OR trim(date_text) IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'null')) AS INTEGER)
+      + CAST((open_text IS NULL OR trim(open_text) IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'null')) AS INTEGER)
+      + CAST((high_text IS NULL OR trim(high_text) IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'null')) AS INTEGER)
+      + CAST((low_text IS NULL OR trim(low_text) IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'null')) AS INTEGER)
+      + CAST((close_text IS NULL OR trim(close_text) IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'null')) AS INTEGER)
+      + CAST((volume_text IS NULL OR trim(volume_text) IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'null')) AS INTEGER))
+      AS missing_cells,
+    sum(bad_cells) AS bad_cells
+  FROM typed_bad GROUP BY 1
+)
+SELECT source, count(*) AS files, count(*) FILTER (WHERE rule IS NOT NULL) AS rejected,
+  count(*) FILTER (WHERE rule IS NOT NULL) / count(*) AS reject_rate, CAST(sum(lines) AS BIGINT) AS lines,
+  CAST(coalesce(sum(missing_cells), 0) AS BIGINT) AS missing_cells,
+  CAST(coalesce(sum(bad_cells), 0) AS BIGINT) AS bad_cells
+FROM verdicts LEFT JOIN cells USING (batch_id) GROUP BY source
+"""
+
+INGESTION_HEALTH_SQL = bars.BAR_PIPELINE_CTES_SQL + """,
+per_day AS (
+  SELECT symbol, CAST(ingestion_timestamp AS DATE) AS d, count(*) AS batches, sum(lines) AS lines
+  FROM accepted GROUP BY 1, 2
+)
+SELECT symbol, max(d) AS latest_ingestion_date, CAST(arg_max(batches, d) AS BIGINT) AS batches_latest_day,
+  CAST(arg_max(lines, d) AS BIGINT) AS lines_latest_day, CAST(sum(lines) AS BIGINT) AS total_lines
+FROM per_day GROUP BY symbol
+"""
+
+WEEKLY_ROW_TREND_SQL = bars.BAR_PIPELINE_CTES_SQL + """,
+weekly AS (
+  SELECT symbol, CAST(date_trunc('week', ingestion_timestamp) AS DATE) AS week_start, CAST(sum(lines) AS BIGINT) AS lines
+  FROM accepted GROUP BY 1, 2
+)
+SELECT w.symbol, w.week_start, w.lines, p.lines AS prev_lines, (w.lines - p.lines) / p.lines AS change
+FROM weekly w LEFT JOIN weekly p ON p.symbol = w.symbol AND p.week_start = w.week_start - INTERVAL 7 DAY
+"""
+
+DUPLICATE_RATE_SQL = bars.BAR_PIPELINE_CTES_SQL + """,
+raw AS (SELECT l.* FROM bar_lines l JOIN accepted a USING (batch_id)),
+tuples AS (SELECT symbol, count(*) AS n FROM raw GROUP BY symbol, date, open, high, low, close, volume, adj_close, memo)
+SELECT symbol, CAST(sum(n) AS BIGINT) AS rows, CAST(sum(n) - count(*) AS BIGINT) AS duplicate_rows,
+  (sum(n) - count(*)) / sum(n) AS duplicate_rate
+FROM tuples GROUP BY symbol
+"""
+
+RESTATED_BARS_SQL = bars.BAR_PIPELINE_CTES_SQL + """
+SELECT symbol, bar_ts, count(DISTINCT (open, high, low, close, volume)) AS versions,
+  count(DISTINCT batch_id) AS loads,
+  arg_min_null(close, (ingestion_timestamp, batch_id, line_no)) AS first_close,
+  arg_max_null(close, (ingestion_timestamp, batch_id, line_no)) AS final_close
+FROM accepted_lines WHERE bar_ts IS NOT NULL GROUP BY 1, 2
+HAVING count(DISTINCT (open, high, low, close, volume)) > 1
+"""

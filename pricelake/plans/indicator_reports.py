@@ -97,3 +97,41 @@ def return_quantiles_approx(spark: SparkSession, tables: str,
         F.percentile_approx("daily_return", list(quantiles), accuracy).alias("_q"),
     )
     return g.select("symbol", "n", *[F.col("_q")[k].alias(nm) for k, nm in enumerate(names)])
+
+
+# DuckDB statements of what the reports above return, over the delivered tables.
+LATEST_SNAPSHOT_SQL = bars.BAR_PIPELINE_CTES_SQL + """
+SELECT symbol, max(bar_ts) AS bar_ts, arg_max_null(close, bar_ts) AS close, arg_max_null(volume, bar_ts) AS volume,
+  arg_max_null(daily_return, bar_ts) AS daily_return, arg_max_null(ma_7, bar_ts) AS ma_7,
+  arg_max_null(ma_14, bar_ts) AS ma_14, arg_max_null(ma_30, bar_ts) AS ma_30,
+  arg_max_null(volatility_14, bar_ts) AS volatility_14, count(*) AS bars
+FROM indicators GROUP BY symbol
+"""
+
+MA_CROSSOVERS_SQL = bars.BAR_PIPELINE_CTES_SQL + """,
+c AS (
+  SELECT symbol, bar_ts, ma_7, ma_30, lag(ma_7) OVER w AS p7, lag(ma_30) OVER w AS p30
+  FROM indicators WINDOW w AS (PARTITION BY symbol ORDER BY bar_ts)
+)
+SELECT symbol, bar_ts,
+  CASE WHEN p7 <= p30 AND ma_7 > ma_30 THEN 'up' WHEN p7 >= p30 AND ma_7 < ma_30 THEN 'down' END AS direction,
+  ma_7, ma_30
+FROM c WHERE (p7 <= p30 AND ma_7 > ma_30) OR (p7 >= p30 AND ma_7 < ma_30)
+"""
+
+RETURN_SPIKES_SQL = bars.BAR_PIPELINE_CTES_SQL + """,
+c AS (SELECT *, lag(close) OVER (PARTITION BY symbol ORDER BY bar_ts) AS previous_close FROM indicators)
+SELECT symbol, bar_ts, previous_close, close, daily_return,
+  CASE WHEN daily_return > 0 THEN 'up' ELSE 'down' END AS direction
+FROM c WHERE abs(daily_return) > 0.2
+"""
+
+INDICATOR_COVERAGE_SQL = bars.BAR_PIPELINE_CTES_SQL + """,
+per AS (
+  SELECT symbol, count(*) AS rows, count(daily_return) AS daily_return, count(ma_7) AS ma_7, count(ma_14) AS ma_14,
+    count(ma_30) AS ma_30, count(volatility_14) AS volatility_14
+  FROM indicators GROUP BY symbol
+)
+SELECT symbol, column_name, true AS present, rows, CAST(non_null AS BIGINT) AS non_null
+FROM per UNPIVOT (non_null FOR column_name IN (daily_return, ma_7, ma_14, ma_30, volatility_14))
+"""

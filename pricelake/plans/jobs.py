@@ -330,3 +330,40 @@ def indicator_job_restart(spark: SparkSession, tables: str, warehouse: str | Non
         pass
     indicators(spark, wh, curated, log)
     return zones.read_indicators(spark, wh).select(*INDICATOR_COLUMNS)
+
+
+# DuckDB statements of what the entry points above return, over the delivered tables.
+INGEST_JOB_SQL = bars.BAR_PIPELINE_CTES_SQL + """
+SELECT l.batch_id, l.line_no, l.symbol, l.date, l.open, l.high, l.low, l.close, l.volume, l.adj_close, l.memo,
+  a.ingestion_timestamp, CAST(a.ingestion_timestamp AS DATE) AS ingestion_date
+FROM bar_lines l JOIN accepted a USING (batch_id)
+"""
+
+CLEAN_FULL_REFRESH_SQL = bars.CURATED_BARS_SQL
+
+CLEAN_JOB_SQL = bars.BAR_PIPELINE_CTES_SQL + """,
+pending AS (
+  SELECT l.* FROM accepted_lines l LEFT JOIN (SELECT * FROM marks WHERE stage = 'clean') m ON m.symbol = l.symbol
+  WHERE m.mark_date IS NULL OR CAST(l.ingestion_timestamp AS DATE) > m.mark_date
+)
+SELECT symbol, bar_ts, CAST(bar_ts AS DATE) AS date, open, high, low, close, volume, adj_close, memo,
+  ingestion_timestamp, CAST(ingestion_timestamp AS DATE) AS ingestion_date,
+  CAST(year(bar_ts) AS INTEGER) AS year, CAST(month(bar_ts) AS INTEGER) AS month
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol, bar_ts ORDER BY ingestion_timestamp DESC, batch_id DESC, line_no DESC) AS rn
+  FROM pending WHERE bar_ts IS NOT NULL
+) WHERE rn = 1
+"""
+
+INDICATOR_FULL_REFRESH_SQL = bars.INDICATOR_BARS_SQL
+
+INDICATOR_JOB_SQL = bars.BAR_PIPELINE_CTES_SQL + """
+SELECT i.symbol, i.bar_ts, i.date, i.open, i.high, i.low, i.close, i.volume, i.adj_close, i.memo,
+  i.ingestion_timestamp, i.ingestion_date, i.year, i.month, i.daily_return, i.ma_7, i.ma_14, i.ma_30, i.volatility_14
+FROM indicators i LEFT JOIN (SELECT * FROM marks WHERE stage = 'indicators') m ON m.symbol = i.symbol
+WHERE m.mark_date IS NULL OR i.date > m.mark_date
+"""
+
+MONTH_SLICE_SQL = bars.CURATED_BARS_SQL.rstrip() + """
+WHERE symbol = 'QZX' AND year = 2024 AND month = 12
+"""

@@ -74,3 +74,42 @@ def watermark_audit(spark: SparkSession, tables: str) -> DataFrame:
               .otherwise("current"))
     return j.select("symbol", "stage", "mark_date", "data_date", status.alias("status"),
                     F.coalesce("rolled_back", F.lit(False)).alias("rolled_back"))
+
+
+# DuckDB statements of what the reports above return, over the delivered tables.
+CURRENT_MARKS_SQL = bars.BAR_PIPELINE_CTES_SQL + """
+SELECT symbol, stage, mark_date, written_at, writes FROM marks
+"""
+
+PENDING_LOADS_SQL = bars.BAR_PIPELINE_CTES_SQL + """
+SELECT a.batch_id, a.symbol, CAST(a.ingestion_timestamp AS DATE) AS ingestion_date, m.mark_date AS mark,
+  CAST(a.lines AS BIGINT) AS lines
+FROM accepted a LEFT JOIN (SELECT * FROM marks WHERE stage = 'clean') m ON m.symbol = a.symbol
+WHERE m.mark_date IS NULL OR CAST(a.ingestion_timestamp AS DATE) > m.mark_date
+"""
+
+MARK_UPSERT_SQL = bars.BAR_PIPELINE_CTES_SQL + """,
+pending AS (
+  SELECT a.batch_id, a.symbol, CAST(a.ingestion_timestamp AS DATE) AS d
+  FROM accepted a LEFT JOIN (SELECT * FROM marks WHERE stage = 'clean') m ON m.symbol = a.symbol
+  WHERE m.mark_date IS NULL OR CAST(a.ingestion_timestamp AS DATE) > m.mark_date
+),
+new_marks AS (
+  SELECT symbol, max(d) AS new_mark FROM pending
+  WHERE symbol IN (SELECT p.symbol FROM pending p JOIN typed t USING (batch_id) WHERE t.bar_ts IS NOT NULL)
+  GROUP BY symbol
+)
+SELECT coalesce(o.symbol, n.symbol) AS symbol, coalesce(o.stage, 'clean') AS stage,
+  CASE WHEN coalesce(o.stage, 'clean') = 'clean' AND n.new_mark IS NOT NULL THEN n.new_mark ELSE o.mark_date END AS mark_date,
+  coalesce(o.stage, 'clean') = 'clean' AND n.new_mark IS NOT NULL AS changed
+FROM (SELECT symbol, stage, mark_date FROM marks) o
+FULL OUTER JOIN new_marks n ON n.symbol = o.symbol AND o.stage = 'clean'
+WHERE NOT (o.symbol IS NULL AND n.symbol IN (SELECT symbol FROM marks WHERE stage = 'clean'))
+"""
+
+LATE_BARS_SQL = bars.BAR_PIPELINE_CTES_SQL + """
+SELECT l.batch_id, l.line_no, l.symbol, l.bar_ts, m.mark_date, l.ingestion_timestamp
+FROM accepted_lines l JOIN marks m ON m.symbol = l.symbol AND m.stage = 'indicators'
+WHERE m.mark_date IS NOT NULL AND l.bar_ts IS NOT NULL AND CAST(l.bar_ts AS DATE) <= m.mark_date
+  AND l.ingestion_timestamp > m.written_at
+"""

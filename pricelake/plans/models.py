@@ -207,3 +207,67 @@ def pooled_direction_model(spark: SparkSession, tables: str, model_version: str
         "model_version", F.lit(None).cast("string").alias("symbol"), "intercept", "weights", "features",
         "accuracy", F.lit(_now()).cast("timestamp_ntz").alias("saved_at")))
     return out
+
+
+# DuckDB statements of what the queries above return, over the delivered tables.
+_SCORE_SQL = """1 / (1 + exp(-(intercept + list_reduce(list_transform(list_zip(weights, features),
+  lambda p: p[1] * CASE p[2] WHEN 'daily_return' THEN daily_return WHEN 'ma_7' THEN ma_7 WHEN 'ma_14' THEN ma_14
+                   WHEN 'ma_30' THEN ma_30 WHEN 'volatility_14' THEN volatility_14 END), lambda a, b: a + b))))"""
+
+LABELLED_FEATURES_SQL = bars.BAR_PIPELINE_CTES_SQL + """
+SELECT * FROM labelled_rows
+"""
+
+TRAINING_WINDOW_SQL = bars.BAR_PIPELINE_CTES_SQL + """
+SELECT symbol, bar_ts, daily_return, ma_7, ma_14, ma_30, volatility_14, close, next_close, label
+FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY bar_ts DESC) AS rn FROM labelled_rows)
+WHERE rn <= 10000
+"""
+
+MODEL_LOOKUP_SQL = """
+SELECT * FROM models WHERE model_version = 'v1'
+"""
+
+MODEL_BACKTEST_ACCURACY_SQL = bars.BAR_PIPELINE_CTES_SQL + """,
+pairs AS (
+  SELECT m.model_version, r.symbol, r.label, """ + _SCORE_SQL + """ AS p
+  FROM labelled_rows r JOIN models m ON m.symbol IS NULL OR m.symbol = r.symbol
+)
+SELECT model_version, symbol, count(*) AS rows, count(*) FILTER (WHERE CAST(p > 0.5 AS INTEGER) = label) AS correct,
+  count(*) FILTER (WHERE CAST(p > 0.5 AS INTEGER) = label) / count(*) AS accuracy
+FROM pairs GROUP BY 1, 2
+"""
+
+SCORE_LATEST_BARS_SQL = bars.BAR_PIPELINE_CTES_SQL + """,
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY bar_ts DESC) AS rn FROM indicators) WHERE rn = 1
+),
+scored AS (
+  SELECT l.symbol, l.bar_ts, m.model_version, """ + _SCORE_SQL + """ AS probability
+  FROM latest l JOIN models m ON m.model_version = 'v2' AND (m.symbol IS NULL OR m.symbol = l.symbol)
+)
+SELECT symbol, bar_ts, model_version, probability, CAST(probability >= 0.5 AS INTEGER) AS prediction FROM scored
+"""
+
+SCORE_JOB_SQL = """
+WITH r AS (
+  SELECT request_id, arg_min_null(model_version, received_at) AS model_version,
+    arg_min_null(daily_return, received_at) AS daily_return, arg_min_null(ma_7, received_at) AS ma_7,
+    arg_min_null(ma_14, received_at) AS ma_14, arg_min_null(ma_30, received_at) AS ma_30,
+    arg_min_null(volatility_14, received_at) AS volatility_14, min(received_at) AS received_at
+  FROM score_requests GROUP BY request_id
+),
+j AS (
+  SELECT r.*, m.model_version AS mv, m.intercept, m.weights, m.features,
+    CASE WHEN m.model_version IS NULL THEN 'unknown_model'
+         WHEN r.daily_return IS NULL OR isnan(r.daily_return) OR r.ma_7 IS NULL OR isnan(r.ma_7)
+           OR r.ma_14 IS NULL OR isnan(r.ma_14) OR r.ma_30 IS NULL OR isnan(r.ma_30)
+           OR r.volatility_14 IS NULL OR isnan(r.volatility_14) THEN 'missing_feature' ELSE 'ok' END AS status
+  FROM r LEFT JOIN models m ON m.model_version = r.model_version
+)
+SELECT request_id, model_version,
+  CASE WHEN status = 'ok' THEN """ + _SCORE_SQL + """ END AS probability,
+  CASE WHEN status = 'ok' THEN CAST(""" + _SCORE_SQL + """ >= 0.5 AS INTEGER) END AS prediction,
+  status, received_at
+FROM j
+"""

@@ -84,3 +84,36 @@ def request_quality(spark: SparkSession, tables: str, late_after_minutes: int =
     return g.select("date", "requests", "distinct_requests",
                     (F.col("requests") - F.col("distinct_requests")).alias("retries"),
                     "unknown_model", "bad_features", "late")
+
+
+# DuckDB statements of what the reports above return, over the delivered tables.
+JOB_DURATION_TREND_SQL = """
+WITH runs AS (SELECT DISTINCT ON (run_id) * FROM job_runs),
+weekly AS (
+  SELECT stage, CAST(date_trunc('week', pushed_at) AS DATE) AS week_start, count(*) AS runs,
+    avg(duration_seconds) AS mean_duration, max(duration_seconds) AS max_duration
+  FROM runs WHERE status = 'success' AND duration_seconds IS NOT NULL GROUP BY 1, 2
+)
+SELECT w.*, p.mean_duration AS prev_mean, (w.mean_duration - p.mean_duration) / p.mean_duration AS change
+FROM weekly w LEFT JOIN weekly p ON p.stage = w.stage AND p.week_start = w.week_start - INTERVAL 7 DAY
+"""
+
+JOB_FAILURE_RATE_SQL = """
+WITH runs AS (SELECT DISTINCT ON (run_id) * FROM job_runs)
+SELECT stage, CAST(pushed_at AS DATE) AS date, count(*) AS runs,
+  count(*) FILTER (WHERE status = 'failure') AS failures,
+  count(*) FILTER (WHERE status = 'failure') / count(*) AS failure_rate,
+  CAST(coalesce(sum(rows_processed) FILTER (WHERE status = 'success'), 0) AS BIGINT) AS rows_processed
+FROM runs GROUP BY 1, 2
+"""
+
+REQUEST_QUALITY_SQL = """
+SELECT CAST(sent_at AS DATE) AS date, count(*) AS requests, count(DISTINCT request_id) AS distinct_requests,
+  count(*) - count(DISTINCT request_id) AS retries,
+  count(*) FILTER (WHERE model_version IS NULL OR model_version NOT IN (SELECT model_version FROM models)) AS unknown_model,
+  count(*) FILTER (WHERE daily_return IS NULL OR isnan(daily_return) OR ma_7 IS NULL OR isnan(ma_7)
+                   OR ma_14 IS NULL OR isnan(ma_14) OR ma_30 IS NULL OR isnan(ma_30)
+                   OR volatility_14 IS NULL OR isnan(volatility_14)) AS bad_features,
+  count(*) FILTER (WHERE received_at > sent_at + INTERVAL 5 MINUTE) AS late
+FROM score_requests GROUP BY 1
+"""
