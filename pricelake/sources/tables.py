@@ -20,8 +20,23 @@ def load_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "load_batches")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the session has cores.
+
+    Files written as one large row group cannot be split by the reader, so every later
+    narrow stage (cell parsing, validation counts) would run in a single task.  A round-robin
+    exchange fixes that; a scan that is already wide (the usual case on a cluster reading
+    many files) is returned unchanged and pays nothing.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def bar_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "bar_lines")
+    """Delivered lines, the largest table."""
+    return spread(read_table(spark, tables_dir, "bar_lines"))
 
 
 def watermarks(spark: SparkSession, tables_dir: str) -> DataFrame:
