@@ -81,7 +81,8 @@ def open_warehouse(spark: SparkSession, root: str | None = None) -> Warehouse:
 def _read(spark: SparkSession, path: str, schema) -> DataFrame | None:
     if not snapshots.path_exists(spark, path):
         return None
-    return spark.read.schema(schema).parquet(path)
+    # Partition columns come back last from a partitioned folder; restore the schema's order.
+    return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
 
 
 def read_raw(spark: SparkSession, wh: Warehouse) -> DataFrame | None:
