@@ -102,6 +102,7 @@ def test_month_read_prunes_partitions(spark):
 
 
 def test_csv_files_bind_by_header_name(spark):
+    # Two made-up delivered files with different header layouts.
     folder = tempfile.mkdtemp(prefix="csv-", dir="/tmp")
     a, b = os.path.join(folder, "a.csv"), os.path.join(folder, "b.csv")
     with open(a, "w") as f:

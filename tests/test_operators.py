@@ -84,7 +84,9 @@ def test_worked_indicator_example(spark):
     bars = spark.createDataFrame([("X", datetime(2024, 1, i + 1), c) for i, c in enumerate(closes)],
                                  "symbol string, bar_ts timestamp_ntz, close double")
     out = add_indicators(bars).orderBy("bar_ts").collect()
-    r = lambda x: None if x is None else round(x, 6)
+    def r(x):
+        return None if x is None else round(x, 6)
+
     assert [r(o.daily_return) for o in out] == [None, 0.1, -0.1, 0.0, -1.0, None]
     assert [r(o.ma_7) for o in out] == [100.0, 105.0, 103.0, 102.0, 81.6, 76.333333]
     assert [r(o.ma_30) for o in out] == [r(o.ma_7) for o in out]
