@@ -135,7 +135,17 @@ def _merge_latest(existing: DataFrame | None, new_rows: DataFrame, columns: Sequ
 
 
 def _stage_and_replace(spark: SparkSession, wh: Warehouse, rows: DataFrame, target: str, label: str) -> int:
-    """Stage ``rows`` in the run's own folder, then replace their partitions in ``target``."""
+    """Stage ``rows`` in the run's own folder, then replace their partitions in ``target``.
+
+    A target that does not exist yet cannot be among the inputs of ``rows``, so its first
+    write goes straight to it; a rerun after a crash finds the target and takes the staged,
+    partition-replacing path, which rewrites whatever the crashed write left.
+    """
+    if not snapshots.path_exists(spark, target):
+        obs = Observation(label)
+        (rows.observe(obs, F.count(F.lit(1)).alias("rows")).hint("rebalance", *zones.CURATED_PARTITIONS)
+         .write.mode("append").partitionBy(*zones.CURATED_PARTITIONS).parquet(target))
+        return int(obs.get.get("rows", 0) or 0)
     stage_dir = wh.staging(label)
     rows.write.parquet(stage_dir)
     staged = spark.read.schema(rows.schema).parquet(stage_dir)
