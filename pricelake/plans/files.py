@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricelake.functions.cells import BAR_CELLS, is_missing
+from pricelake.functions.cells import BAR_CELLS, PARSERS, is_bad, is_missing
 from pricelake.operators import validate as val
 from pricelake.plans import bars
 from pricelake.schemas import CELL_COLUMNS
@@ -129,8 +129,6 @@ def symbol_variants(spark: SparkSession, tables: str) -> DataFrame:
 
 def cell_counts(lines: DataFrame) -> DataFrame:
     """Per batch: missing cells and present-but-unparseable cells among the six bar cells."""
-    from pricelake.functions.cells import PARSERS, is_bad
-
     missing = sum((is_missing(c).cast("int") for c in BAR_CELLS), F.lit(0))
     bad = sum((is_bad(c, PARSERS[c](F.col(c))).cast("int") for c in BAR_CELLS), F.lit(0))
     return lines.groupBy("batch_id").agg(

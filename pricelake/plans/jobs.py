@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from pricelake.operators import curate as cur
 from pricelake.operators import marks as mk
+from pricelake.operators import validate as val
 from pricelake.operators.indicators import add_indicators
 from pricelake.operators.sequence import DEFAULT_CHUNK_ROWS
 from pricelake.plans import bars
@@ -41,14 +42,14 @@ class RunReport:
     status: str
 
 
-def _now() -> datetime:
+def utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
 def record_run(spark: SparkSession, wh: Warehouse, report: RunReport) -> RunReport:
     """Append the run's metrics (rows, duration, status) to the warehouse's metrics table."""
     row = [(report.job_name, report.stage, int(report.rows_processed), float(report.duration_seconds),
-            report.status, _now())]
+            report.status, utc_now())]
     spark.createDataFrame(row, "job_name string, stage string, rows_processed bigint, duration_seconds double, "
                                "status string, pushed_at timestamp_ntz").write.mode("append").parquet(wh.metrics)
     return report
@@ -81,7 +82,7 @@ def save_marks(spark: SparkSession, wh: Warehouse, state: DataFrame, new: DataFr
     written = state.select("symbol", "stage", "written_at")
     out = up.join(written, ["symbol", "stage"], "left").select(
         "symbol", "stage", "mark_date",
-        F.when(F.col("changed"), F.lit(_now()).cast("timestamp_ntz")).otherwise(F.col("written_at")).alias("written_at"),
+        F.when(F.col("changed"), F.lit(utc_now()).cast("timestamp_ntz")).otherwise(F.col("written_at")).alias("written_at"),
     )
     snapshots.write_snapshot(out, wh.state)
 
@@ -95,12 +96,10 @@ def ingest(spark: SparkSession, wh: Warehouse, batches: DataFrame, lines: DataFr
     so loading the same input again adds nothing."""
     def body() -> int:
         typed = cur.type_lines(lines).select("batch_id", "open", "high", "low", "close", "volume")
-        from pricelake.operators import validate as val
-
         verdicts = val.with_verdict(val.batch_rule_counts(batches, typed))
         rejected = verdicts.where(~F.col("accepted")).select(
             "batch_id", "symbol", "source", "file_path", "ingestion_timestamp", "rule", "violations")
-        old_q = zones._read(spark, wh.quarantine, rejected.schema)
+        old_q = zones.read_if_exists(spark, wh.quarantine, rejected.schema)
         if old_q is not None:
             rejected = rejected.join(old_q.select("batch_id"), "batch_id", "left_anti")
         rejected.write.mode("append").parquet(wh.quarantine)
@@ -120,7 +119,7 @@ def ingest(spark: SparkSession, wh: Warehouse, batches: DataFrame, lines: DataFr
 # --------------------------------------------------------------------------- clean
 
 
-def _merge_latest(existing: DataFrame | None, new_rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def merge_latest(existing: DataFrame | None, new_rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Union of existing and new rows, one per (symbol, bar_ts): the latest load wins and a new
     row wins a tie, so rerunning the same rows rewrites the same values."""
     new = new_rows.select(*columns).withColumn("_prio", F.lit(1))
@@ -134,7 +133,7 @@ def _merge_latest(existing: DataFrame | None, new_rows: DataFrame, columns: Sequ
     return both.groupBy("symbol", "bar_ts").agg(win.alias("_w")).select("symbol", "bar_ts", "_w.*").select(*columns)
 
 
-def _stage_and_replace(spark: SparkSession, wh: Warehouse, rows: DataFrame, target: str, label: str) -> int:
+def stage_and_replace(spark: SparkSession, wh: Warehouse, rows: DataFrame, target: str, label: str) -> int:
     """Stage ``rows`` in the run's own folder, then replace their partitions in ``target``.
 
     A target that does not exist yet cannot be among the inputs of ``rows``, so its first
@@ -180,11 +179,11 @@ def clean(spark: SparkSession, wh: Warehouse, raw_lines: DataFrame, marks_log: D
     undated.write.mode("append").parquet(wh.quarantine_lines)
     new_rows = cur.curate(typed)
     existing = None if full_refresh else zones.read_curated(spark, wh)
-    merged = _merge_latest(existing, new_rows, CURATED_COLUMNS)
+    merged = merge_latest(existing, new_rows, CURATED_COLUMNS)
     result: dict[str, int] = {}
 
     def body() -> int:
-        result["rows"] = _stage_and_replace(spark, wh, merged, wh.curated, "curated")
+        result["rows"] = stage_and_replace(spark, wh, merged, wh.curated, "curated")
         if stop_before_marks:
             raise RunInterrupted("clean run stopped after its data write")
         with_rows = new_rows.select("symbol").distinct()
@@ -237,7 +236,7 @@ def indicators(spark: SparkSession, wh: Warehouse, curated: DataFrame, marks_log
         merged = new_rows
 
     def body() -> int:
-        n = _stage_and_replace(spark, wh, merged, wh.indicators, "indicators")
+        n = stage_and_replace(spark, wh, merged, wh.indicators, "indicators")
         if stop_before_marks:
             raise RunInterrupted("indicator run stopped after its data write")
         new_marks = new_rows.groupBy("symbol").agg(F.max("date").alias("mark_date"))

@@ -124,11 +124,11 @@ def score_job(spark: SparkSession, tables: str, predictions: str | None = None)
     return spark.read.parquet(out)
 
 
-def _now() -> datetime:
+def utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
-def _register(spark: SparkSession, registry: str, rows: DataFrame) -> None:
+def register_models(spark: SparkSession, registry: str, rows: DataFrame) -> None:
     """Add ``rows`` to the model registry, replacing rows with the same (version, symbol)."""
     cols = [f.name for f in MODELS.fields]
     old = snapshots.read_latest(spark, registry, MODELS)
@@ -164,11 +164,11 @@ def train_job(spark: SparkSession, tables: str, model_version: str = "v1", n: in
     """
     reg = registry or new_run_dir(spark, "models")
     fits = train_models(feat.latest_rows(labelled_features(spark, tables), n), model_version)
-    fits = materialize(fits.withColumn("saved_at", F.lit(_now()).cast("timestamp_ntz")))
+    fits = materialize(fits.withColumn("saved_at", F.lit(utc_now()).cast("timestamp_ntz")))
     fits.where(F.col("status") != "ok").select("model_version", "symbol", "n_train", "n_test", "status") \
         .write.mode("append").parquet(f"{reg}/_skipped")
     ok = fits.where(F.col("status") == "ok")
-    _register(spark, reg, ok)
+    register_models(spark, reg, ok)
     return ok.select("model_version", "symbol", "n_train", "n_test", "intercept", "weights", "features",
                      "accuracy", "saved_at")
 
@@ -203,9 +203,9 @@ def pooled_direction_model(spark: SparkSession, tables: str, model_version: str
         row, "model_version string, n_train int, n_test int, intercept double, weights array<double>, "
              "features array<string>, accuracy double")
     reg = registry or new_run_dir(spark, "models")
-    _register(spark, reg, out.select(
+    register_models(spark, reg, out.select(
         "model_version", F.lit(None).cast("string").alias("symbol"), "intercept", "weights", "features",
-        "accuracy", F.lit(_now()).cast("timestamp_ntz").alias("saved_at")))
+        "accuracy", F.lit(utc_now()).cast("timestamp_ntz").alias("saved_at")))
     return out
 
 

@@ -78,7 +78,7 @@ def open_warehouse(spark: SparkSession, root: str | None = None) -> Warehouse:
     return Warehouse(root or new_run_dir(spark, "warehouse"))
 
 
-def _read(spark: SparkSession, path: str, schema) -> DataFrame | None:
+def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame | None:
     if not snapshots.path_exists(spark, path):
         return None
     # Partition columns come back last from a partitioned folder; restore the schema's order.
@@ -86,15 +86,15 @@ def _read(spark: SparkSession, path: str, schema) -> DataFrame | None:
 
 
 def read_raw(spark: SparkSession, wh: Warehouse) -> DataFrame | None:
-    return _read(spark, wh.raw, RAW)
+    return read_if_exists(spark, wh.raw, RAW)
 
 
 def read_curated(spark: SparkSession, wh: Warehouse) -> DataFrame | None:
-    return _read(spark, wh.curated, CURATED)
+    return read_if_exists(spark, wh.curated, CURATED)
 
 
 def read_indicators(spark: SparkSession, wh: Warehouse) -> DataFrame | None:
-    return _read(spark, wh.indicators, INDICATORS)
+    return read_if_exists(spark, wh.indicators, INDICATORS)
 
 
 def empty(spark: SparkSession, schema) -> DataFrame:
