@@ -44,10 +44,12 @@ def indicator_lookback(ma_lengths: Sequence[int] = MA_LENGTHS,
 
 def add_indicators(bars: DataFrame, key: Sequence[str] = ("symbol",), order: Sequence[str] = ("bar_ts",),
                    ma_lengths: Sequence[int] = MA_LENGTHS, volatility_length: int = VOLATILITY_LENGTH,
-                   chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+                   chunk_rows: int = DEFAULT_CHUNK_ROWS, keep_position: bool = False) -> DataFrame:
     """Add ``daily_return``, ``ma_<n>`` for each length and ``volatility_<n>``.
 
     All windows share one partitioning and ordering, so they run after a single exchange.
+    With ``keep_position`` the series position ``_seq`` stays, so a later series operator
+    (labels, crossovers) reuses it instead of numbering the rows again.
     """
     def compute(frame: DataFrame, w: WindowSpec) -> DataFrame:
         frame = frame.withColumn("daily_return", simple_return("close", w))
@@ -56,7 +58,7 @@ def add_indicators(bars: DataFrame, key: Sequence[str] = ("symbol",), order: Seq
         return frame.withColumns(cols)
 
     return over_series(bars, key, order, compute, indicator_lookback(ma_lengths, volatility_length),
-                       chunk_rows=chunk_rows)
+                       chunk_rows=chunk_rows, keep_position=keep_position)
 
 
 def add_moving_average(bars: DataFrame, n: int, name: str | None = None, col: str = "close",

@@ -61,9 +61,10 @@ def curated_bars(spark: SparkSession, tables: str, symbols: Sequence[str] | None
     return cur.curate(accepted_typed_lines(spark, tables, symbols))
 
 
-def indicator_bars(spark: SparkSession, tables: str, symbols: Sequence[str] | None = None) -> DataFrame:
-    """Curated bars of every symbol with the five indicators."""
-    return ind.add_indicators(curated_bars(spark, tables, symbols))
+def indicator_bars(spark: SparkSession, tables: str, symbols: Sequence[str] | None = None,
+                   keep_position: bool = False) -> DataFrame:
+    """Curated bars of every symbol with the five indicators (and ``_seq`` when ``keep_position``)."""
+    return ind.add_indicators(curated_bars(spark, tables, symbols), keep_position=keep_position)
 
 
 # DuckDB SQL over the delivered tables (registered as views under their table names) that

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
-from pricelake.operators import indicators as ind
 from pricelake.operators.sequence import over_series
 from pricelake.plans import bars
 from pricelake.schemas import FEATURES
@@ -15,15 +14,7 @@ from pricelake.schemas import FEATURES
 
 def indicators_with_position(spark: SparkSession, tables: str) -> DataFrame:
     """Indicator rows keeping each bar's position in its symbol's series (``_seq``)."""
-    curated = bars.curated_bars(spark, tables)
-
-    def compute(frame: DataFrame, w: WindowSpec) -> DataFrame:
-        frame = frame.withColumn("daily_return", ind.simple_return("close", w))
-        cols = {f"ma_{n}": ind.moving_average("close", n, w) for n in ind.MA_LENGTHS}
-        cols["volatility_14"] = ind.rolling_stddev("daily_return", ind.VOLATILITY_LENGTH, w)
-        return frame.withColumns(cols)
-
-    return over_series(curated, ["symbol"], ["bar_ts"], compute, ind.indicator_lookback(), keep_position=True)
+    return bars.indicator_bars(spark, tables, keep_position=True)
 
 
 def latest_snapshot(spark: SparkSession, tables: str) -> DataFrame:

@@ -27,7 +27,7 @@ BROADCAST_MODELS_MAX = 100_000
 
 def labelled_features(spark: SparkSession, tables: str) -> DataFrame:
     """Indicator rows with the next bar's close and an up/down label, complete rows only."""
-    return feat.labelled(bars.indicator_bars(spark, tables))
+    return feat.labelled(bars.indicator_bars(spark, tables, keep_position=True))
 
 
 def training_window(spark: SparkSession, tables: str, n: int = TRAINING_ROWS) -> DataFrame:

@@ -15,7 +15,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pricelake.schemas import CURATED, INDICATORS, MARKS, RAW
 from pricelake.session import new_run_dir
