@@ -7,8 +7,7 @@ is linked. Only connections matter, so large families of copies are never expand
 2. In every bucket of a sketch band, each class is paired with the smallest member; of these
    leaders it is compared with the one it meets in most bands.
 3. Buckets that still hold several components have their remaining members compared with the
-   others by sketch, in blocks of bounded size. Pairs that may reach the threshold are confirmed
-   as well.
+   others in blocks of bounded size, by sketch and then by full set.
 """
 
 from __future__ import annotations
@@ -30,7 +29,7 @@ PERCENT = 75
 BANDS, ROWS = 48, 5
 # Sketch agreement that a pair of the wanted similarity undercuts once in a thousand times.
 LEAST_AGREEMENT = 0.66
-BLOCK = 1000
+BLOCK = 500
 _CHUNK_CHARS = 4_000_000
 _BROADCAST_IDS = 2_000_000
 
@@ -72,44 +71,44 @@ def sketches(docs: DataFrame) -> DataFrame:
 
 @F.pandas_udf(BooleanType())
 def alike(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Whether two texts' full shingle sets reach the threshold."""
-    seen: dict[str, np.ndarray] = {}
-    out = []
-    for x, y in zip(a, b):
-        for text in (x, y):
-            if text not in seen:
-                if len(seen) > 2000:
-                    seen.clear()
-                seen[text] = shingle_set(text)
-        left, right = seen.get(x), seen.get(y)
-        if left is None:
-            left = shingle_set(x)
-        shared = len(np.intersect1d(left, right, assume_unique=True))
-        out.append(100 * shared >= PERCENT * (len(left) + len(right) - shared))
-    return pd.Series(out, dtype=bool)
+    """Whether two packed shingle sets reach the threshold."""
+    return pd.Series([_overlap(x, y) for x, y in zip(a, b)], dtype=bool)
 
 
 def confirm(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, b) of document ids that are similar by their whole texts."""
+    """The pairs (a, b) of document ids that are similar by their full shingle sets."""
     pairs = materialize(pairs)
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    ids = F.broadcast(ids) if pairs.count() <= _BROADCAST_IDS else ids
-    texts = materialize(docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id", "left_semi"))
-    texts = texts.dropDuplicates(["doc_id"])
+    sets = materialize(_shingle_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()))
     return (
-        pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-        .where(alike("text_a", "text_b"))
+        pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), "a")
+        .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b")), "b")
+        .where(alike("set_a", "set_b"))
         .select("a", "b")
     )
 
 
-def _open_pairs(members: DataFrame) -> DataFrame:
-    """Pairs of different components that share a bucket and whose sketches nearly agree.
+def _shingle_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """(doc_id, shingles) of the listed documents, the set as packed 64-bit hashes."""
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for rows in _chunks(batch["text"]):
+                part = batch.iloc[rows]
+                yield pd.DataFrame({"doc_id": part["doc_id"], "shingles": [shingle_set(t).tobytes() for t in part["text"]]})
+
+    ids = materialize(ids)
+    listed = F.broadcast(ids) if ids.count() <= _BROADCAST_IDS else ids
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(listed, "doc_id", "left_semi")
+    return texts.mapInPandas(pack, "doc_id long, shingles binary").dropDuplicates(["doc_id"])
+
+
+def _open_links(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links (a, b) between members of a bucket that are still in different components.
 
     ``members`` has bucket, band, doc_id, component and sketch. In each bucket the members outside
-    its largest component are compared with all others, in blocks of at most about 1000 by 1000
-    rows. A pair is returned by the first band that it shares, hence once.
+    its largest component are compared with all others, in blocks of at most about 500 by 500
+    rows. A pair is looked at only in the first band that it shares, and by its full shingle sets
+    if its sketches nearly agree. One link between a document and a component is enough.
     """
     counted = members.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
     buckets = (
@@ -123,7 +122,8 @@ def _open_pairs(members: DataFrame) -> DataFrame:
             F.ceil((F.col("size") - F.col("main.n")) / BLOCK).alias("rest_blocks"),
         )
     )
-    placed = members.join(buckets, "bucket").withColumn("spot", F.xxhash64("doc_id", "bucket"))
+    placed = materialize(members.join(buckets, "bucket").withColumn("spot", F.xxhash64("doc_id", "bucket")))
+    placed = placed.join(_shingle_sets(docs, placed.select("doc_id").distinct()), "doc_id")
     target = placed.select(
         "*",
         F.explode(F.sequence(F.lit(0), F.col("rest_blocks") - 1)).alias("q"),
@@ -139,29 +139,40 @@ def _open_pairs(members: DataFrame) -> DataFrame:
     blocks = (
         target.union(query)
         .groupBy("bucket", "band", "q", "t")
-        .agg(F.collect_list(F.struct("asks", "doc_id", "component", "sketch")).alias("m"))
-        .select("band", "m.asks", "m.doc_id", "m.component", "m.sketch")
+        .agg(F.collect_list(F.struct("asks", "doc_id", "component", "sketch", "shingles")).alias("m"))
+        .select("band", "m.asks", "m.doc_id", "m.component", "m.sketch", "m.shingles")
     )
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [np.empty((0, 2), np.int64)]
-            for band, asks, ids, comps, raw in batch.itertuples(index=False):
-                asks = np.asarray(asks, bool)
-                ids, comps = np.asarray(ids, np.int64), np.asarray(comps, np.int64)
-                all_sketches = np.frombuffer(b"".join(raw), np.uint8).reshape(len(ids), -1)
-                others, other_ids, other_comps = all_sketches[~asks], ids[~asks], comps[~asks]
-                for one, own_id, own_comp in zip(all_sketches[asks], ids[asks], comps[asks]):
-                    same = others == one
-                    near = np.flatnonzero((same.mean(axis=1) >= LEAST_AGREEMENT) & (other_comps != own_comp))
-                    shared = same[near].reshape(len(near), BANDS, ROWS).all(axis=2)
-                    near = near[shared.argmax(axis=1) == band] if len(near) else near
-                    if len(near):
-                        pair = np.stack([np.full(len(near), own_id), other_ids[near]], axis=1)
-                        found.append(np.sort(pair, axis=1))
-            yield pd.DataFrame(np.concatenate(found), columns=["a", "b"])
-
-    return blocks.mapInPandas(compare, "a long, b long").distinct()
+            found = []
+            for band, asks, ids, comps, raw, packed in batch.itertuples(index=False):
+                asks, sketched = np.asarray(asks, bool), np.frombuffer(b"".join(raw), np.uint8).reshape(len(ids), -1)
+                others = np.flatnonzero(~asks)
+                for one in np.flatnonzero(asks):
+                    same = sketched[others] == sketched[one]
+                    agreement = same.mean(axis=1)
+                    near = np.flatnonzero((agreement >= LEAST_AGREEMENT) & (comps[others] != comps[one]))
+                    if not len(near):
+                        continue
+                    near = near[same[near].reshape(len(near), BANDS, ROWS).all(axis=2).argmax(axis=1) == band]
+                    linked = set()
+                    for other in others[near[np.argsort(-agreement[near])]]:
+                        if comps[other] not in linked and _overlap(packed[one], packed[other]):
+                            linked.add(comps[other])
+                            found.append((ids[one], ids[other]))
+            yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    return blocks.mapInPandas(compare, "a long, b long")
+
+
+def _overlap(a: bytes, b: bytes) -> bool:
+    """Whether two packed shingle sets reach the threshold."""
+    left, right = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+    if 100 * min(len(left), len(right)) < PERCENT * max(len(left), len(right)):
+        return False
+    shared = len(np.intersect1d(left, right, assume_unique=True))
+    return 100 * shared >= PERCENT * (len(left) + len(right) - shared)
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -197,7 +208,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .withColumn("component", F.coalesce("component", "doc_id"))
         .join(known, "doc_id")
     )
-    more = confirm(_open_pairs(members), docs)
+    more = _open_links(members, docs)
     final = components(links.union(more))
     named = classes.drop("sketch").join(final.withColumnRenamed("node", "first_id"), "first_id", "left").select(
         *print_, F.coalesce("component", "first_id").alias("component")
