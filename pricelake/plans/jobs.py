@@ -22,7 +22,7 @@ from pricelake.operators import validate as val
 from pricelake.operators.indicators import add_indicators
 from pricelake.operators.sequence import DEFAULT_CHUNK_ROWS
 from pricelake.plans import bars
-from pricelake.schemas import CURATED, CURATED_COLUMNS, INDICATOR_COLUMNS, MARKS, RAW
+from pricelake.schemas import CURATED, CURATED_COLUMNS, INDICATOR_COLUMNS, INDICATORS, MARKS, RAW
 from pricelake.sources import snapshots
 from pricelake.sources import tables as src
 from pricelake.sources import zones
@@ -108,6 +108,8 @@ def ingest(spark: SparkSession, wh: Warehouse, batches: DataFrame, lines: DataFr
         old = zones.read_raw(spark, wh)
         if old is not None:
             out = out.join(old.select("batch_id", "line_no"), ["batch_id", "line_no"], "left_anti")
+        if out.isEmpty():
+            return 0
         obs = Observation("ingest")
         zones.append_partitions(out.select(*[f.name for f in RAW.fields]).observe(obs, F.count(F.lit(1)).alias("rows")),
                                 wh.raw)
@@ -141,16 +143,15 @@ def stage_and_replace(spark: SparkSession, wh: Warehouse, rows: DataFrame, targe
     partition-replacing path, which rewrites whatever the crashed write left.
     """
     if not snapshots.path_exists(spark, target):
-        obs = Observation(label)
-        (rows.observe(obs, F.count(F.lit(1)).alias("rows")).hint("rebalance", *zones.CURATED_PARTITIONS)
+        (rows.hint("rebalance", *zones.CURATED_PARTITIONS)
          .write.mode("append").partitionBy(*zones.CURATED_PARTITIONS).parquet(target))
-        return int(obs.get.get("rows", 0) or 0)
+        return spark.read.schema(rows.schema).parquet(target).count()
     stage_dir = wh.staging(label)
     rows.write.parquet(stage_dir)
     staged = spark.read.schema(rows.schema).parquet(stage_dir)
-    obs = Observation(label)
-    zones.write_partitions(staged.observe(obs, F.count(F.lit(1)).alias("rows")), target)
-    n = int(obs.get.get("rows", 0) or 0)
+    n = staged.count()
+    if n:
+        zones.write_partitions(staged, target)
     zones.remove_own(spark, stage_dir)
     return n
 
@@ -176,6 +177,9 @@ def clean(spark: SparkSession, wh: Warehouse, raw_lines: DataFrame, marks_log: D
     typed = cur.type_lines(pending).join(
         pending.select("batch_id", "line_no", "ingestion_timestamp"), ["batch_id", "line_no"])
     undated = typed.where(F.col("bar_ts").isNull())
+    held = zones.read_if_exists(spark, wh.quarantine_lines, undated.schema)
+    if held is not None:
+        undated = undated.join(held.select("batch_id", "line_no"), ["batch_id", "line_no"], "left_anti")
     undated.write.mode("append").parquet(wh.quarantine_lines)
     new_rows = cur.curate(typed)
     existing = None if full_refresh else zones.read_curated(spark, wh)
@@ -186,9 +190,8 @@ def clean(spark: SparkSession, wh: Warehouse, raw_lines: DataFrame, marks_log: D
         result["rows"] = stage_and_replace(spark, wh, merged, wh.curated, "curated")
         if stop_before_marks:
             raise RunInterrupted("clean run stopped after its data write")
-        with_rows = new_rows.select("symbol").distinct()
-        new_marks = pending.join(with_rows, "symbol", "left_semi").groupBy("symbol").agg(
-            F.max("ingestion_date").alias("mark_date"))
+        # Symbols whose pending lines all lack a date are done with too: their lines are quarantined.
+        new_marks = pending.groupBy("symbol").agg(F.max("ingestion_date").alias("mark_date"))
         save_marks(spark, wh, state, new_marks, "clean")
         return result["rows"]
 
@@ -255,7 +258,7 @@ def ingest_job(spark: SparkSession, tables: str, warehouse: str | None = None) -
     """Validate every delivered file and write accepted lines to a raw zone; returns that zone."""
     wh = zones.open_warehouse(spark, warehouse)
     ingest(spark, wh, src.load_batches(spark, tables), src.bar_lines(spark, tables))
-    return zones.read_raw(spark, wh).select(*[f.name for f in RAW.fields])
+    return zones.or_empty(zones.read_raw(spark, wh), RAW).select(*[f.name for f in RAW.fields])
 
 
 def accepted_raw(spark: SparkSession, tables: str) -> DataFrame:
@@ -276,7 +279,7 @@ def clean_full_refresh(spark: SparkSession, tables: str, symbols: Sequence[str]
     """Rebuild curated prices from every accepted load, ignoring marks; returns the curated table."""
     wh = zones.open_warehouse(spark, warehouse)
     clean(spark, wh, accepted_raw(spark, tables), src.watermarks(spark, tables), symbols, full_refresh=True)
-    return zones.read_curated(spark, wh).select(*CURATED_COLUMNS)
+    return zones.or_empty(zones.read_curated(spark, wh), CURATED).select(*CURATED_COLUMNS)
 
 
 def indicator_job(spark: SparkSession, tables: str, symbols: Sequence[str] | None = None,
@@ -293,7 +296,7 @@ def indicator_full_refresh(spark: SparkSession, tables: str, symbols: Sequence[s
     wh = zones.open_warehouse(spark, warehouse)
     indicators(spark, wh, bars.curated_bars(spark, tables), src.watermarks(spark, tables), symbols,
                full_refresh=True)
-    return zones.read_indicators(spark, wh).select(*INDICATOR_COLUMNS)
+    return zones.or_empty(zones.read_indicators(spark, wh), INDICATORS).select(*INDICATOR_COLUMNS)
 
 
 def month_slice(spark: SparkSession, tables: str, symbol: str = "QZX", year: int = 2024, month: int = 12,
@@ -304,7 +307,8 @@ def month_slice(spark: SparkSession, tables: str, symbol: str = "QZX", year: int
     has none, then scans with literal predicates on all three partition columns.
     """
     wh = zones.open_warehouse(spark, warehouse)
-    if zones.read_curated(spark, wh) is None:
+    held = zones.read_curated(spark, wh)
+    if held is None or held.where(F.col("symbol") == symbol).isEmpty():
         clean(spark, wh, accepted_raw(spark, tables), None, [symbol], full_refresh=True)
     return read_month(spark, wh, symbol, year, month)
 
@@ -326,7 +330,7 @@ def clean_job_restart(spark: SparkSession, tables: str, warehouse: str | None =
     except RunInterrupted:
         pass
     clean(spark, wh, raw, log)
-    return zones.read_curated(spark, wh).select(*CURATED_COLUMNS)
+    return zones.or_empty(zones.read_curated(spark, wh), CURATED).select(*CURATED_COLUMNS)
 
 
 def indicator_job_restart(spark: SparkSession, tables: str, warehouse: str | None = None) -> DataFrame:
@@ -338,7 +342,7 @@ def indicator_job_restart(spark: SparkSession, tables: str, warehouse: str | Non
     except RunInterrupted:
         pass
     indicators(spark, wh, curated, log)
-    return zones.read_indicators(spark, wh).select(*INDICATOR_COLUMNS)
+    return zones.or_empty(zones.read_indicators(spark, wh), INDICATORS).select(*INDICATOR_COLUMNS)
 
 
 # DuckDB statements of what the entry points above return, over the delivered tables.

@@ -120,6 +120,8 @@ def score_job(spark: SparkSession, tables: str, predictions: str | None = None)
     checked = _models_checked(models)
     scored = score_requests(first_requests(src.score_requests(spark, tables)), checked)
     out = predictions or new_run_dir(spark, "predictions")
+    if snapshots.path_exists(spark, out):  # requests answered by an earlier run
+        scored = scored.join(spark.read.parquet(out).select("request_id"), "request_id", "left_anti")
     scored.write.mode("append").parquet(out)
     return spark.read.parquet(out)
 

@@ -16,11 +16,13 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
 
-    When the session names none (a bare local session), one is set beside the session's
-    warehouse folder, so ``DataFrame.checkpoint()`` works as well.
+    A local session that names none gets one beside its warehouse folder. On a cluster that folder
+    may not be shared, so the setting is required there.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
         sc.setCheckpointDir(root)

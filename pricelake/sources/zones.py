@@ -96,6 +96,11 @@ def read_indicators(spark: SparkSession, wh: Warehouse) -> DataFrame | None:
     return read_if_exists(spark, wh.indicators, INDICATORS)
 
 
+def or_empty(df: DataFrame | None, schema) -> DataFrame:
+    """``df``, or an empty table when nothing was ever written."""
+    return empty(SparkSession.active(), schema) if df is None else df
+
+
 def empty(spark: SparkSession, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricelake.plans import jobs
-from pricelake.schemas import CURATED_COLUMNS, INDICATOR_COLUMNS, RAW
+from pricelake.schemas import CURATED_COLUMNS, INDICATOR_COLUMNS, RAW, TABLES
 from pricelake.session import checkpoint_root
 from pricelake.sources import zones
 from pricelake.sources.csv_files import read_delivered_csv
@@ -117,3 +117,36 @@ def test_csv_files_bind_by_header_name(spark):
     got = {(r.batch_id, r.line_no): r for r in read_delivered_csv(spark, batches).collect()}
     assert got[(1, 2)].close == "1.7" and got[(1, 2)].date == "2024-01-02"
     assert got[(2, 1)].close == "9" and got[(2, 1)].open == "8" and got[(2, 1)].memo == "hello"
+
+
+def _delivery(spark, dates):
+    # One made-up file with a line per date, as it is delivered.
+    loaded = datetime(2024, 3, 1, 8)
+    batches = spark.createDataFrame(
+        [(1, "S", "feed", "/in/s.csv", "date,open,high,low,close,volume", loaded)], TABLES["load_batches"])
+    lines = [(1, k + 1, "S", d, "5", "6", "4", "5", "100", None, None) for k, d in enumerate(dates)]
+    return batches, spark.createDataFrame(lines, TABLES["bar_lines"])
+
+
+def test_loading_the_same_files_again_adds_nothing(spark):
+    wh = _wh(spark)
+    batches, lines = _delivery(spark, _bars(3))
+    assert jobs.ingest(spark, wh, batches, lines).rows_processed == 3
+    again = jobs.ingest(spark, wh, batches, lines)
+    assert (again.rows_processed, again.status) == (0, "success")
+    assert zones.read_raw(spark, wh).count() == 3
+
+
+def test_undated_lines_are_quarantined_once_and_marked(spark):
+    wh = _wh(spark)
+    first = _raw(spark, [(1, 1, "S", "2024-01-02", "5", datetime(2024, 3, 1, 8))])
+    jobs.clean(spark, wh, first)
+    undated = _raw(spark, [(2, 1, "S", "2021-02-30", "5", datetime(2024, 3, 2, 8))])
+    with pytest.raises(jobs.RunInterrupted):
+        jobs.clean(spark, wh, undated, stop_before_marks=True)
+    jobs.clean(spark, wh, undated)
+    jobs.clean(spark, wh, undated)
+    assert spark.read.parquet(wh.quarantine_lines).count() == 1
+    assert zones.read_curated(spark, wh).count() == 1
+    marks = {r["stage"]: r["mark_date"] for r in zones.read_marks(spark, wh).collect()}
+    assert marks["clean"] == date(2024, 3, 2)

@@ -174,3 +174,18 @@ def test_all_zero_model_scores_one_half(spark):
                                "ma_7 double, ma_14 double, ma_30 double, volatility_14 double")
     p = df.select(sigmoid(linear_score()).alias("p")).first().p
     assert p == 0.5 and int(p >= 0.5) == 1 and int(p > 0.5) == 0
+
+
+def test_pooled_fit_equals_the_fit_in_memory(spark):
+    draw = np.random.default_rng(4)
+    x = draw.normal(size=(300, 2)) * [1.0, 40.0]
+    y = (x[:, 0] + x[:, 1] / 40 + draw.normal(size=300) > 0).astype(int)
+    rows = spark.createDataFrame([(float(a), float(b), int(c)) for (a, b), c in zip(x, y)], "a double, b double, label int")
+    pooled = logistic.fit_pooled(rows, ["a", "b"])
+    assert np.allclose(pooled, logistic.newton_fit(x, y.astype(float)), rtol=1e-5, atol=1e-7)
+
+
+def test_unconverged_fit_raises():
+    x, y = np.array([[0.0], [1.0], [2.0], [3.0]]), np.array([0.0, 1.0, 0.0, 1.0])
+    with pytest.raises(logistic.NotConverged):
+        logistic.newton_fit(x, y, max_iter=1)
