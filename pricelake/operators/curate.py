@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,11 +11,12 @@ from pricelake.functions.cells import BAR_CELLS, PARSERS, is_bad
 from pricelake.schemas import CURATED_COLUMNS
 
 
-def type_lines(lines: DataFrame) -> DataFrame:
+def type_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Parse the six bar cells of each line.
 
     Output: ``batch_id, line_no, symbol, bar_ts, open, high, low, close, volume, adj_close,
-    memo, bad_cells`` where ``bad_cells`` counts present cells that did not parse.
+    memo, bad_cells`` where ``bad_cells`` counts present cells that did not parse, then the
+    columns named in ``keep`` as they are.
     """
     parsed = {c: PARSERS[c](F.col(c)) for c in BAR_CELLS}
     bad = sum((is_bad(F.col(c), parsed[c]).cast("int") for c in BAR_CELLS), F.lit(0))
@@ -23,6 +26,7 @@ def type_lines(lines: DataFrame) -> DataFrame:
         *[parsed[c].alias(c) for c in BAR_CELLS[1:]],
         "adj_close", "memo",
         bad.cast("int").alias("bad_cells"),
+        *keep,
     )
 
 

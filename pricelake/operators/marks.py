@@ -47,6 +47,12 @@ def after_mark(rows: DataFrame, marks: DataFrame, value: str, stage: str) -> Dat
     return j.where(F.col("mark").isNull() | (F.col(value) > F.col("mark")))
 
 
+def up_to_mark(rows: DataFrame, marks: DataFrame, value: str, stage: str) -> DataFrame:
+    """The other rows: those whose ``value`` date is not after their symbol's mark; adds ``mark``."""
+    m = stage_marks(marks, stage).select("symbol", F.col("mark_date").alias("mark"))
+    return rows.join(m, "symbol").where(F.col(value) <= F.col("mark"))
+
+
 def upsert_marks(old: DataFrame, new: DataFrame, stage: str) -> DataFrame:
     """Complete state after a run of ``stage``: new marks replace that stage's old ones, every
     other row is kept.  ``old``: ``symbol, stage, mark_date``; ``new``: ``symbol, mark_date``.

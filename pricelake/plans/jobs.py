@@ -13,16 +13,17 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelake.operators import curate as cur
 from pricelake.operators import marks as mk
 from pricelake.operators import validate as val
-from pricelake.operators.indicators import add_indicators
+from pricelake.operators.indicators import add_indicators, indicator_lookback
 from pricelake.operators.sequence import DEFAULT_CHUNK_ROWS
 from pricelake.plans import bars
 from pricelake.schemas import CURATED, CURATED_COLUMNS, INDICATOR_COLUMNS, INDICATORS, MARKS, RAW
+from pricelake.session import materialize
 from pricelake.sources import snapshots
 from pricelake.sources import tables as src
 from pricelake.sources import zones
@@ -143,7 +144,7 @@ def stage_and_replace(spark: SparkSession, wh: Warehouse, rows: DataFrame, targe
     partition-replacing path, which rewrites whatever the crashed write left.
     """
     if not snapshots.path_exists(spark, target):
-        (rows.hint("rebalance", *zones.CURATED_PARTITIONS)
+        (zones.by_partition(rows)
          .write.mode("append").partitionBy(*zones.CURATED_PARTITIONS).parquet(target))
         return spark.read.schema(rows.schema).parquet(target).count()
     stage_dir = wh.staging(label)
@@ -174,8 +175,7 @@ def clean(spark: SparkSession, wh: Warehouse, raw_lines: DataFrame, marks_log: D
         pending = mk.after_mark(lines, state, "ingestion_date", "clean").drop("mark")
     if pending.isEmpty():
         return zones.empty(spark, CURATED)
-    typed = cur.type_lines(pending).join(
-        pending.select("batch_id", "line_no", "ingestion_timestamp"), ["batch_id", "line_no"])
+    typed = cur.type_lines(pending, keep=["ingestion_timestamp"])
     undated = typed.where(F.col("bar_ts").isNull())
     held = zones.read_if_exists(spark, wh.quarantine_lines, undated.schema)
     if held is not None:
@@ -205,14 +205,24 @@ def clean(spark: SparkSession, wh: Warehouse, raw_lines: DataFrame, marks_log: D
 def compute_indicators(curated: DataFrame, state: DataFrame, full_refresh: bool,
                        chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Indicator rows for bars dated after each symbol's indicator mark (all bars on a full
-    refresh), computed over the symbol's whole curated history."""
+    refresh).
+
+    Only as many earlier bars as the longest frame needs take part; ranking them keeps no more
+    than that many per symbol and task before the shuffle.
+    """
     if full_refresh:
         return add_indicators(curated, chunk_rows=chunk_rows).select(*INDICATOR_COLUMNS)
-    fresh = mk.after_mark(curated.select("symbol", "date"), state, "date", "indicators")
-    touched = fresh.select("symbol").distinct()
-    history = curated.join(touched, "symbol", "left_semi")
-    out = add_indicators(history, chunk_rows=chunk_rows)
-    return mk.after_mark(out, state, "date", "indicators").select(*INDICATOR_COLUMNS)
+    fresh = mk.after_mark(curated, state, "date", "indicators").withColumn("_fresh", F.lit(True))
+    latest_first = Window.partitionBy("symbol").orderBy(F.desc("bar_ts"))
+    context = (
+        mk.up_to_mark(curated, state, "date", "indicators")
+        .withColumn("_back", F.row_number().over(latest_first))
+        .where(F.col("_back") <= indicator_lookback())
+        .drop("_back")
+        .withColumn("_fresh", F.lit(False))
+    )
+    out = add_indicators(fresh.unionByName(context), chunk_rows=chunk_rows)
+    return out.where("_fresh").select(*INDICATOR_COLUMNS)
 
 
 def indicators(spark: SparkSession, wh: Warehouse, curated: DataFrame, marks_log: DataFrame | None = None,
@@ -286,7 +296,7 @@ def indicator_job(spark: SparkSession, tables: str, symbols: Sequence[str] | Non
                   warehouse: str | None = None) -> DataFrame:
     """One incremental indicator run over the full curated history; returns the rows written."""
     wh = zones.open_warehouse(spark, warehouse)
-    curated = bars.curated_bars(spark, tables)
+    curated = materialize(bars.curated_bars(spark, tables))
     return indicators(spark, wh, curated, src.watermarks(spark, tables), symbols)
 
 
@@ -324,7 +334,7 @@ def read_month(spark: SparkSession, wh: Warehouse, symbol: str, year: int, month
 def clean_job_restart(spark: SparkSession, tables: str, warehouse: str | None = None) -> DataFrame:
     """A clean run stopped after its data write, then rerun: the curated table equals one run's."""
     wh = zones.open_warehouse(spark, warehouse)
-    raw, log = accepted_raw(spark, tables), src.watermarks(spark, tables)
+    raw, log = materialize(accepted_raw(spark, tables)), src.watermarks(spark, tables)
     try:
         clean(spark, wh, raw, log, stop_before_marks=True)
     except RunInterrupted:
@@ -336,7 +346,7 @@ def clean_job_restart(spark: SparkSession, tables: str, warehouse: str | None =
 def indicator_job_restart(spark: SparkSession, tables: str, warehouse: str | None = None) -> DataFrame:
     """An indicator run stopped after its data write, then rerun: the table equals one run's."""
     wh = zones.open_warehouse(spark, warehouse)
-    curated, log = bars.curated_bars(spark, tables), src.watermarks(spark, tables)
+    curated, log = materialize(bars.curated_bars(spark, tables)), src.watermarks(spark, tables)
     try:
         indicators(spark, wh, curated, log, stop_before_marks=True)
     except RunInterrupted:

@@ -110,13 +110,19 @@ def read_marks(spark: SparkSession, wh: Warehouse) -> DataFrame | None:
     return snapshots.read_latest(spark, wh.state, MARKS)
 
 
-def write_partitions(df: DataFrame, path: str, partitions: Sequence[str] = CURATED_PARTITIONS) -> None:
-    """Replace exactly the partitions present in ``df`` and leave all others untouched.
+def by_partition(df: DataFrame, partitions: Sequence[str] = CURATED_PARTITIONS) -> DataFrame:
+    """``df`` dealt so that each month of a symbol is written by one task, as one file.
 
-    Rows are rebalanced on the partition columns first, so each partition is written by few
-    tasks (few files); adaptive execution splits a very large partition over several tasks.
+    A month holds at most one bar per second, which bounds that file. The number of tasks is
+    fixed: creating many small files is what takes time, and adaptive execution would leave a
+    small increment to a single task.
     """
-    (df.hint("rebalance", *partitions)
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *partitions)
+
+
+def write_partitions(df: DataFrame, path: str, partitions: Sequence[str] = CURATED_PARTITIONS) -> None:
+    """Replace exactly the partitions present in ``df`` and leave all others untouched."""
+    (by_partition(df, partitions)
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partitions).parquet(path))
 
