@@ -28,9 +28,13 @@ DEFAULT_CHUNK_ROWS = 100_000
 SEQ = "_seq"
 
 
-def hour_block(order_col: str) -> Column:
-    """Time block used to number rows: the hour of the first ordering column."""
-    return F.date_trunc("hour", F.col(order_col))
+def month_block(order_col: str) -> Column:
+    """Time block used to number rows: the month of the first ordering column.
+
+    With at most one row per second a block stays small enough for one task, and the table of
+    block sizes stays far smaller than the rows.
+    """
+    return F.date_trunc("month", F.col(order_col))
 
 
 def with_position(df: DataFrame, key: Sequence[str], order: Sequence[str],
@@ -41,7 +45,7 @@ def with_position(df: DataFrame, key: Sequence[str], order: Sequence[str],
     partitioned by (key, block), so a key's rows are spread over its blocks.
     """
     key, order = list(key), list(order)
-    blk = hour_block(order[0]) if block is None else block
+    blk = month_block(order[0]) if block is None else block
     local = df.withColumn("_blk", blk).withColumn(
         "_pos", F.row_number().over(Window.partitionBy(*key, "_blk").orderBy(*order))
     )

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricelake.operators.indicators import add_moving_average
+from pricelake.operators.indicators import add_indicators, add_moving_average
 from pricelake.plans import bars
+from pricelake.session import materialize
 
 # A Monday, from which weekdays are counted.
 _MONDAY = "1970-01-05"
@@ -129,6 +130,19 @@ def intraday_to_hourly(spark: SparkSession, tables: str) -> DataFrame:
     return rollup_bars(bars.curated_bars(spark, tables), hour, "hour_start")
 
 
+def intraday_indicators(spark: SparkSession, tables: str) -> DataFrame:
+    """Return, moving averages and volatility over the hourly bars of symbols that have more than
+    one bar on some date."""
+    hourly = materialize(intraday_to_hourly(spark, tables))
+    dates = F.count_distinct(F.to_date("hour_start"))
+    intraday = hourly.groupBy("symbol").agg((F.sum("bars") > dates).alias("intraday")).where("intraday")
+    chosen = hourly.select("symbol", "hour_start", "close").join(intraday, "symbol", "left_semi")
+    return add_indicators(chosen, order=["hour_start"]).select(
+        "symbol", "hour_start", "close", F.col("daily_return").alias("hourly_return"),
+        "ma_7", "ma_14", "ma_30", "volatility_14",
+    )
+
+
 def daily_top_movers(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
     """Per date, the ``k`` symbols with the largest rises and the ``k`` with the largest falls."""
     daily = intraday_to_daily(spark, tables)
@@ -240,6 +254,22 @@ SELECT symbol, date_trunc('hour', bar_ts) AS hour_start, arg_min_null(open, bar_
 FROM curated GROUP BY 1, 2
 """
 
+INTRADAY_INDICATORS_SQL = bars.BAR_PIPELINE_CTES_SQL + """,
+hourly AS (
+  SELECT symbol, date_trunc('hour', bar_ts) AS hour_start, arg_max_null(close, bar_ts) AS close
+  FROM curated WHERE symbol IN (SELECT symbol FROM curated GROUP BY symbol HAVING count(*) > count(DISTINCT date))
+  GROUP BY 1, 2
+),
+hourly_returns AS (
+  SELECT *, CASE WHEN lag(close) OVER w <> 0 THEN (close - lag(close) OVER w) / lag(close) OVER w END AS hourly_return
+  FROM hourly WINDOW w AS (PARTITION BY symbol ORDER BY hour_start)
+)
+SELECT symbol, hour_start, close, hourly_return,
+  avg(close) OVER (w ROWS 6 PRECEDING) AS ma_7, avg(close) OVER (w ROWS 13 PRECEDING) AS ma_14,
+  avg(close) OVER (w ROWS 29 PRECEDING) AS ma_30, stddev_samp(hourly_return) OVER (w ROWS 13 PRECEDING) AS volatility_14
+FROM hourly_returns WINDOW w AS (PARTITION BY symbol ORDER BY hour_start)
+"""
+
 DAILY_TOP_MOVERS_SQL = bars.BAR_PIPELINE_CTES_SQL + """,
 daily AS (SELECT symbol, date, arg_max_null(close, bar_ts) AS close FROM curated GROUP BY 1, 2),
 ret AS (
