@@ -21,8 +21,6 @@ from pricelake.sources import tables as src
 TRAINING_ROWS = 10_000
 TEST_SHARE = 0.2
 SPLIT_SEED = 42
-# Largest models table joined by broadcast; registries are small by design.
-BROADCAST_MODELS_MAX = 100_000
 
 
 def labelled_features(spark: SparkSession, tables: str) -> DataFrame:
@@ -48,10 +46,10 @@ def model_lookup(spark: SparkSession, tables: str, model_version: str = "v1") ->
 
 
 def _models_checked(models: DataFrame) -> DataFrame:
-    """The models table, broadcast when its row count is within the bound, else left to the planner."""
+    """The models table; an empty one raises."""
     if models.isEmpty():
         raise ModelNotFound("the model table is empty")
-    return F.broadcast(models) if models.count() <= BROADCAST_MODELS_MAX else models
+    return models
 
 
 def applying_models(rows: DataFrame, models: DataFrame) -> DataFrame:
@@ -80,7 +78,7 @@ def score_latest_bars(spark: SparkSession, tables: str, model_version: str = "v2
     i = bars.indicator_bars(spark, tables)
     latest = i.groupBy("symbol").agg(F.max_by(F.struct("bar_ts", *FEATURES), "bar_ts").alias("l")) \
         .select("symbol", "l.*")
-    pairs = applying_models(latest, F.broadcast(model))
+    pairs = applying_models(latest, model)
     p = sigmoid(linear_score())
     return pairs.select("symbol", "bar_ts", "model_version", p.alias("probability"),
                         F.when(p.isNotNull(), (p >= 0.5).cast("int")).alias("prediction"))
