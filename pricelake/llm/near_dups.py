@@ -27,8 +27,8 @@ from pricelake.session import materialize
 
 PERCENT = 75
 BANDS, ROWS = 48, 5
-# Sketch agreement that a pair of the wanted similarity undercuts once in a thousand times.
-LEAST_AGREEMENT = 0.66
+# Sketch agreement that a pair of the wanted similarity undercuts a few times in a million.
+LEAST_AGREEMENT = 0.62
 BLOCK = 500
 _CHUNK_CHARS = 4_000_000
 _BROADCAST_IDS = 2_000_000
