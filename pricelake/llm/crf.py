@@ -13,8 +13,8 @@ import numpy as np
 
 WORD = re.compile(r"[^\W\d_]+")
 PREFIXES = (3, 4, 5, 6)
-_REMEMBERED = 300_000
-_CELLS = 2_000_000
+_REMEMBERED = 100_000
+_CELLS = 500_000
 
 
 def features(word: str) -> list[str]:
@@ -90,7 +90,7 @@ class Tagger:
 
 
 class Scorer:
-    """Applies a tagger to texts, remembering the emission of up to 300,000 words."""
+    """Applies a tagger to texts, remembering the emission of up to 100,000 words."""
 
     def __init__(self, tagger: Tagger):
         self.tagger, self.step = tagger, np.exp(tagger.steps)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from pricelake.llm.links import components
-from pricelake.llm.shingles import mix, shingle_set, superminhash
+from pricelake.llm.shingles import mix, shingle_set, superminhash, text_chunks
 from pricelake.llm.tables import read
 from pricelake.session import materialize
 
@@ -30,18 +30,9 @@ BANDS, ROWS = 48, 5
 # Sketch agreement that a pair of the wanted similarity undercuts a few times in a million.
 LEAST_AGREEMENT = 0.62
 BLOCK = 500
-_CHUNK_CHARS = 4_000_000
 _BROADCAST_IDS = 2_000_000
 
 
-def _chunks(texts: pd.Series) -> Iterator[slice]:
-    """Consecutive rows of about four million characters, so one long batch stays in memory."""
-    ends = texts.str.len().fillna(0).cumsum() // _CHUNK_CHARS
-    cuts = np.flatnonzero(np.diff(ends.to_numpy(), prepend=-1))
-    for a, b in zip(cuts, [*cuts[1:], len(texts)]):
-        yield slice(a, b)
-
-
 def sketches(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, a 128-bit fingerprint of the shingle set and its sketch.
 
@@ -50,7 +41,7 @@ def sketches(docs: DataFrame) -> DataFrame:
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for rows in _chunks(batch["text"]):
+            for rows in text_chunks(batch["text"]):
                 sets = [shingle_set(t) for t in batch["text"].iloc[rows]]
                 with np.errstate(over="ignore"):
                     ranks = mix(superminhash(sets, BANDS * ROWS)).astype(np.uint8)
@@ -92,7 +83,7 @@ def _shingle_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for rows in _chunks(batch["text"]):
+            for rows in text_chunks(batch["text"]):
                 part = batch.iloc[rows]
                 yield pd.DataFrame({"doc_id": part["doc_id"], "shingles": [shingle_set(t).tobytes() for t in part["text"]]})
 

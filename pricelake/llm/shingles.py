@@ -5,13 +5,25 @@ Words are maximal runs of characters other than ASCII white space, with A-Z lowe
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 import xxhash
 
 WIDTH = 5
+_CHUNK_CHARS = 1_000_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
+def text_chunks(texts: pd.Series) -> Iterator[slice]:
+    """Consecutive rows of about a million characters, so that a batch of long texts needs little memory."""
+    ends = texts.str.len().fillna(0).cumsum() // _CHUNK_CHARS
+    cuts = np.flatnonzero(np.diff(ends.to_numpy(), prepend=-1))
+    for a, b in zip(cuts, [*cuts[1:], len(texts)]):
+        yield slice(a, b)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers (the splitmix64 finaliser)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

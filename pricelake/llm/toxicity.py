@@ -16,14 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.llm.crf import PREFIXES, WORD, Scorer, Tagger, features
-from pricelake.llm.shingles import shingle_set, superminhash
+from pricelake.llm.shingles import shingle_set, superminhash, text_chunks
 from pricelake.llm.tables import held_out, read
 from pricelake.session import materialize
 
 SAMPLE = 8000
 THRESHOLD = 0.3
 REACH = 4
-_CHUNK = 500
 
 
 def _one_of_each_family(sample: DataFrame) -> DataFrame:
@@ -34,9 +33,11 @@ def _one_of_each_family(sample: DataFrame) -> DataFrame:
 
     def rank(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            with np.errstate(over="ignore"):
-                ranks = superminhash([shingle_set(t) for t in batch["text"]], 4).view(np.int64)
-            yield batch.assign(**{f"rank{k}": ranks[:, k] for k in range(4)})
+            for rows in text_chunks(batch["text"]):
+                part = batch.iloc[rows]
+                with np.errstate(over="ignore"):
+                    ranks = superminhash([shingle_set(t) for t in part["text"]], 4).view(np.int64)
+                yield part.assign(**{f"rank{k}": ranks[:, k] for k in range(4)})
 
     ranked = sample.select("doc_id", "text", "toxic").mapInPandas(
         rank, "doc_id long, text string, toxic int, rank0 long, rank1 long, rank2 long, rank3 long"
@@ -131,8 +132,8 @@ def tag_toxic(docs: DataFrame, tagger: Tagger, threshold: float = THRESHOLD) ->
         scorer = Scorer(shared.value)
         for batch in batches:
             scores, spans = [], []
-            for at in range(0, len(batch), _CHUNK):
-                texts = batch.iloc[at : at + _CHUNK].tolist()
+            for rows in text_chunks(batch):
+                texts = batch.iloc[rows].tolist()
                 for text, chances in zip(texts, scorer.marginals(texts)):
                     scores.append(float(chances.max()) if len(chances) else 0.0)
                     hits = WORD.finditer(text) if scores[-1] >= threshold else ()
