@@ -27,6 +27,7 @@ from pricelake.session import materialize
 from pricelake.sources import snapshots
 from pricelake.sources import tables as src
 from pricelake.sources import zones
+from pricelake.sources.csv_files import read_delivered_csv
 from pricelake.sources.zones import Warehouse
 
 
@@ -119,6 +120,11 @@ def ingest(spark: SparkSession, wh: Warehouse, batches: DataFrame, lines: DataFr
     return _timed(spark, wh, "ingest_job", "ingestion", body)
 
 
+def ingest_csv(spark: SparkSession, wh: Warehouse, batches: DataFrame) -> RunReport:
+    """Ingest the CSV files that ``batches`` lists by path; see ``ingest``."""
+    return ingest(spark, wh, batches, read_delivered_csv(spark, batches))
+
+
 # --------------------------------------------------------------------------- clean
 
 

@@ -104,7 +104,7 @@ def test_month_read_prunes_partitions(spark):
 def test_csv_files_bind_by_header_name(spark):
     # Two made-up delivered files with different header layouts.
     folder = tempfile.mkdtemp(prefix="csv-", dir="/tmp")
-    a, b = os.path.join(folder, "a.csv"), os.path.join(folder, "b.csv")
+    a, b = os.path.join(folder, "a.csv"), os.path.join(folder, "b + 100% new.csv")
     with open(a, "w") as f:
         f.write("date,open,high,low,close,volume\n2024-01-01,1,2,0.5,1.5,10\n2024-01-02,1,2,0.5,1.7,11\n")
     with open(b, "w") as f:
@@ -117,6 +117,9 @@ def test_csv_files_bind_by_header_name(spark):
     got = {(r.batch_id, r.line_no): r for r in read_delivered_csv(spark, batches).collect()}
     assert got[(1, 2)].close == "1.7" and got[(1, 2)].date == "2024-01-02"
     assert got[(2, 1)].close == "9" and got[(2, 1)].open == "8" and got[(2, 1)].memo == "hello"
+    wh = _wh(spark)
+    assert [jobs.ingest_csv(spark, wh, batches).rows_processed for _ in range(2)] == [3, 0]
+    assert _sorted(zones.read_raw(spark, wh), ["symbol", "line_no", "close"]) == [("A", 1, "1.5"), ("A", 2, "1.7"), ("B", 1, "9")]
 
 
 def _delivery(spark, dates):
