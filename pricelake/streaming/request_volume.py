@@ -3,7 +3,8 @@
 Lateness is judged row by row in order of arrival: a request is ignored if it was sent more than
 the allowed lateness before the newest one received earlier. A window is emitted once no request
 can join it any more. Between micro-batches only the requests of open windows and the newest
-``sent_at`` are kept. Every micro-batch replaces its own partition of all three tables, so one
+``sent_at`` are kept, so a request id counts once while its window is open; one that is sent anew
+after that, with a later ``sent_at``, can count again. Every micro-batch replaces its own partition of all three tables, so one
 that is repeated after a failure leaves the same rows.
 """
 
