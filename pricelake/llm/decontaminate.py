@@ -1,39 +1,37 @@
-"""Find benchmark passages in training texts, also where some words were replaced.
+"""Find benchmark passages in training texts, also where many words were replaced.
 
-Fixed masks pick six words out of ten and ignore the others, so a replaced word spoils only some
-of the hashes around it. Equal hashes align a text with a benchmark item; counting equal words
-along that alignment confirms it. All of it runs as column expressions.
+A passage that shares enough words with an item has three of them close together, however the
+replaced words are spread. Pairs of words at small distances therefore propose every alignment of a
+text with an item that can count; a third equal word nearby and then all the words confirm it.
+All of it runs as column expressions.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.llm.tables import read
 from pricelake.session import materialize
 
-MASKS = ((0, 1, 3, 4, 7, 9), (0, 2, 3, 6, 8, 9))
-SPAN = 10
+SHORTEST = 10
 LEAST_WORDS = 13
 LEAST_PERCENT = 60
 _BROADCAST_ROWS = 1_000_000
+# Words that a text advances by from one block to the next; blocks overlap by the longest item.
+_BLOCK = 500
+# Equal words that lie together in every passage that counts.
+_CLUSTER = 3
+# Above this distance, the code that looks for the cluster grows too long for the JVM to compile.
+_NEAR = 10
 
 
 def _words(text: Column) -> Column:
-    """Lower-case runs of letters and digits; none for null."""
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
-
-
-def _seeds(texts: DataFrame, *kept: str) -> DataFrame:
-    """A row (mask, place, seed) for every mask and every place of ``words`` where it fits."""
-    places = F.sequence(F.lit(0), F.size("words") - SPAN)
-    hashed = lambda m, mask: F.transform(places, lambda i: F.xxhash64(F.lit(m), *[F.get("words", i + k) for k in mask]))
-    numbered = lambda s, i: F.struct(i.alias("place"), s.alias("seed"))
-    seeds = F.concat(*[F.transform(hashed(m, mask), numbered) for m, mask in enumerate(MASKS)])
-    # The outer form, because for the inner one the optimizer copies all the hashing into a filter.
-    rows = texts.select(*kept, F.explode_outer(F.when(F.size("words") >= SPAN, seeds)).alias("s"))
-    return rows.select(*kept, "s.place", "s.seed").where("seed IS NOT NULL")
+    """Hashes of the lower-case runs of letters and digits; none for null."""
+    found = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
+    return F.transform(found, lambda w: F.xxhash64(w))
 
 
 def _bounded(rows: DataFrame) -> DataFrame:
@@ -41,31 +39,68 @@ def _bounded(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= _BROADCAST_ROWS else rows
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """(doc_id, item_id, matched, item_words) for every benchmark passage found in a document.
+def _items(benchmark: DataFrame) -> DataFrame:
+    """Each distinct item with the number of words that must be equal and how near three of them are.
 
-    A passage counts if, along one alignment, at least 13 words or 60% of the item's words are
-    equal. Items with fewer than ten words are too short to tell from chance and never match.
-    Of items with equal texts, the smallest item_id is reported. Null texts match nothing.
+    Of m equal words among n, every second one splits the item into (m - 1) // 2 stretches of three
+    equal words, so the shortest stretch spans at most (n - 1) // ((m - 1) // 2) places. The nearest
+    two of the three are at most half of that apart.
     """
-    items = materialize(
-        benchmark.select("item_id", _words(F.col("text")).alias("words"))
-        .groupBy("words")
+    n = F.size("item")
+    return (
+        benchmark.select("item_id", _words(F.col("text")).alias("item"))
+        .groupBy("item")
         .agg(F.min("item_id").alias("item_id"))
+        .where(n >= SHORTEST)
+        .withColumn("needed", F.least(F.lit(LEAST_WORDS), F.ceil(n * LEAST_PERCENT / 100)).cast("int"))
+        .withColumn("near", F.floor((n - 1) / F.floor((F.col("needed") - 1) / (_CLUSTER - 1))).cast("int"))
+        .withColumn("item_key", F.xxhash64("item"))
     )
-    wanted = materialize(_seeds(items, "item_id").withColumnRenamed("place", "item_place"))
-    hits = materialize(
-        _seeds(docs.select("doc_id", _words(F.col("text")).alias("words")), "doc_id")
-        .join(_bounded(wanted), "seed")
-        .select("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
-        .distinct()
-    )
-    texts = docs.select("doc_id", "text").join(_bounded(hits), "doc_id").withColumn("words", _words(F.col("text")))
-    aligned = texts.join(items.select("item_id", F.col("words").alias("item")), "item_id")
-    equal = F.filter("item", lambda w, i: (i + F.col("shift") >= 0) & w.eqNullSafe(F.get("words", F.greatest(i + F.col("shift"), F.lit(0)))))
-    matched = aligned.select("doc_id", "item_id", F.size(equal).alias("matched"), F.size("item").alias("item_words"))
-    enough = (F.col("matched") >= LEAST_WORDS) | (100 * F.col("matched") >= LEAST_PERCENT * F.col("item_words"))
-    return matched.where(enough).groupBy("doc_id", "item_id").agg(
+
+
+def _pairs(items: DataFrame) -> DataFrame:
+    """(seed, item_key, item_place) for all pairs of words that can be the nearest two of three."""
+    gaps = items.select("*", F.explode(F.sequence(F.lit(1), F.floor(F.col("near") / (_CLUSTER - 1)).cast("int"))).alias("gap"))
+    places = gaps.select("*", F.explode(F.sequence(F.lit(0), F.size("item") - 1 - F.col("gap"))).alias("item_place"))
+    pair = [F.get("item", F.col("item_place")), F.get("item", F.col("item_place") + F.col("gap"))]
+    return places.select(F.xxhash64("gap", *pair).alias("seed"), "item_key", "item_place")
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> DataFrame:
+    """(``key``, item_id, matched, item_words) for every benchmark passage found in a document.
+
+    A passage counts if, along one alignment, at least 13 words or 60% of the item's words are
+    equal; every such passage is found. Items with fewer than ten words are too short to tell from
+    chance and never match. Of items with equal texts, the smallest item_id is reported. Null texts
+    match nothing. Words are compared by 64-bit hashes. The texts are read once per million pairs
+    of the benchmark, and the pairs grow with the square of an item's length.
+    """
+    items = materialize(_items(benchmark))
+    wanted = materialize(_pairs(items))
+    near, longest = items.agg(F.coalesce(F.max("near"), F.lit(_CLUSTER - 1)), F.coalesce(F.max(F.size("item")), F.lit(0))).first()
+    # The outer forms, because for the inner ones the optimizer copies the hashing into a filter.
+    starts = F.sequence(F.lit(0), F.size("text_words"), F.lit(_BLOCK))
+    blocks = F.transform(starts, lambda s: F.slice("text_words", s + 1, _BLOCK + longest))
+    texts = docs.select(key, _words(F.col("text")).alias("text_words")).select(key, F.explode_outer(blocks).alias("words"))
+    places = texts.select(key, "words", F.posexplode_outer("words").alias("place", "word"))
+    seeds = [F.xxhash64(F.lit(gap), "word", F.get("words", F.col("place") + gap)) for gap in range(1, near // (_CLUSTER - 1) + 1)]
+    seeded = places.select(key, "words", "place", F.explode_outer(F.array(*seeds)).alias("seed"))
+    at = lambda k: F.get("words", F.col("place") + k) == F.get("item", F.col("item_place") + k)
+    close = sum((F.when(at(k), 1).otherwise(0) for k in range(1 - near, near + 1)), F.lit(0)) >= _CLUSTER
+    equal = F.filter("item", lambda w, i: w == F.get("words", i + F.col("place") - F.col("item_place")))
+
+    def found(part: int) -> DataFrame:
+        mine = F.pmod("item_key", F.lit(parts)) == part
+        hits = seeded.join(F.broadcast(wanted.where(mine)), "seed").join(F.broadcast(items.where(mine)), "item_key")
+        # Exploding keeps the full comparison behind the cheap one; as a plain column it would move into the same filter.
+        return (
+            (hits.where(close) if near <= _NEAR else hits)
+            .select(key, "item_id", "needed", F.size("item").alias("item_words"), F.explode_outer(F.array(F.size(equal))).alias("matched"))
+            .where("matched >= needed")
+        )
+
+    parts = 1 + wanted.count() // _BROADCAST_ROWS
+    return reduce(DataFrame.union, map(found, range(parts))).groupBy(key, "item_id").agg(
         F.max("matched").alias("matched"), F.first("item_words").alias("item_words")
     )
 

@@ -94,6 +94,25 @@ def test_leaks_tolerate_replaced_words(spark):
     assert decontaminate.drop_leaks(docs, items).count() == docs.count() - 2
 
 
+def test_every_passage_above_the_threshold_is_found(spark):
+    # Made-up items of 15 to 59 words, each copied with up to two thirds of its words replaced at random.
+    draw = random.Random(11)
+    items = {k: _prose(1000 + k, 15 + k % 45).split() for k in range(180)}
+    docs, expected = [], set()
+    for percent in (20, 30, 40, 65):
+        for k, words in items.items():
+            copy = [f"new{draw.randrange(10**9)}" if draw.random() < percent / 100 else w for w in words]
+            equal = sum(a == b for a, b in zip(copy, words))
+            docs.append((1000 * percent + k, " ".join(["before", *copy, "after"])))
+            if equal >= 13 or 100 * equal >= 60 * len(words):
+                expected.add((1000 * percent + k, k))
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(w)) for k, w in items.items()], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontaminate.find_leaks(docs, benchmark).collect()}
+    by_share = {p: sum(d // 1000 == p for d, _ in expected - found) for p in (20, 30, 40, 65)}
+    assert found == expected, f"missed by percentage replaced: {by_share} of {len(expected)}"
+
+
 def test_quality_counts_equal_brute_force(spark):
     docs = _corpus(spark).union(spark.createDataFrame([(400, "x y z x y z #\nq\nq\n\n\nq |", "en", "s")], DOCS))
     for r in quality.with_counts(docs).collect():
