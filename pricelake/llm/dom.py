@@ -14,8 +14,9 @@ BLOCKS = frozenset(
     "tfoot th thead tr ul".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+# Not the head: all that it may hold is silent or void itself, and its end tag may be left out.
 SILENT = frozenset(
-    "script style noscript template title head button select option textarea datalist svg math iframe object canvas".split()
+    "script style noscript template title button select option textarea datalist svg math iframe object canvas".split()
 )
 # A start tag of the key closes an open element of the values, up to the nearest boundary.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -76,6 +77,8 @@ class Page(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        if tag in ("svg", "math"):  # Only these end there; in HTML's own elements the slash means nothing.
+            self._pop(len(self.open) - 1)
 
     def handle_endtag(self, tag: str) -> None:
         self.segment += tag in BLOCKS

@@ -3,9 +3,11 @@
 import os
 import random
 
+import numpy as np
 import sentencepiece
 
 from pricelake.llm import html_text, language_id, token_counts, toxicity
+from pricelake.llm.dom import Page
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.MODEL)
 
@@ -72,3 +74,10 @@ def test_page_keeps_its_article_only():
     )
     expected = "Title here\nFirst & main text of the article, long enough. It goes on.\nSecond part, also long, with commas. Yes."
     assert extractor.texts([page, None, "", "<p>a<p>b"]) == [expected, "", "", "a\nb"]
+
+
+def test_text_after_an_open_head_or_an_empty_drawing_counts():
+    text = lambda html: (page := Page(html)).text(np.ones(len(page.parent), bool))
+    assert text("<html><head><title>T</title><style>p {}</style><body><p>a</p></body></html>") == "a"
+    assert text("<head><meta charset=utf-8><title>T</title><p>a<p>b") == "a\nb"
+    assert text('<div><svg viewBox="0 0 1 1"/>a <math/>b <svg><text>x</text><path/></svg>c</div>') == "a b c"
