@@ -28,11 +28,12 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     conversation whose full sum occurs before the end of another is dropped; of equal ones the
     smallest conv_id stays. Sums run over blocks of 1024 turns with an offset for each block, so a
     very long conversation is shared by many tasks. Rows without a conv_id form one conversation.
+    A turn logged twice, with equal conv_id, turn, role and text, counts once.
     """
     hashed = turns.select(
         F.coalesce("conv_id", F.lit(-1)).alias("conv"), "turn", F.xxhash64("turn", "role", "text").alias("h")
     ).withColumn("block", F.coalesce(F.floor(F.col("turn") / PART_TURNS), F.lit(-1)))
-    hashed = materialize(hashed)
+    hashed = materialize(hashed.distinct())
     block = hashed.groupBy("conv", "block").agg(_print(F.col("h")).alias("s"), F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("conv").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = block.select(
@@ -58,7 +59,8 @@ def render(turns: DataFrame) -> DataFrame:
 
     Turns follow in order of turn, role and text, each as ``<|role|>``, a line break, its text,
     ``<|end|>`` and a line break. ``<|`` inside a text is broken up, so texts cannot fake a turn. A
-    null role is written as unknown, a null text as empty. Every 1024 turns begin a new part.
+    null role is written as unknown, a null text as empty. Every 1024 turns begin a new part. A turn
+    logged twice, with equal conv_id, turn, role and text, is written once.
     """
     clean = lambda c, instead: F.replace(F.coalesce(c, F.lit(instead)), F.lit("<|"), F.lit("< |"))
     written = F.concat(
@@ -67,7 +69,9 @@ def render(turns: DataFrame) -> DataFrame:
     part = F.greatest(F.coalesce(F.floor(F.col("turn") / PART_TURNS), F.lit(0)), F.lit(0)).alias("part")
     row = F.struct(F.col("turn").isNull().alias("last"), "turn", written.alias("written"))
     return (
-        turns.select("conv_id", part, row.alias("row"))
+        turns.select("conv_id", "turn", "role", "text")
+        .distinct()
+        .select("conv_id", part, row.alias("row"))
         .groupBy("conv_id", "part")
         .agg(F.sort_array(F.collect_list("row")).alias("rows"))
         .select("conv_id", "part", F.size("rows").alias("n_turns"), F.array_join("rows.written", "").alias("text"))

@@ -139,6 +139,17 @@ def test_only_maximal_conversations_remain(spark):
     assert texts[5] == "<|unknown|>\n<|end|>\n"
 
 
+def test_turns_logged_twice_count_once(spark):
+    # Made-up chats: 1 begins 2 and has its turn twice; 3 has two turns that differ only in a missing role.
+    rows = [(1, 0, "user", "a"), (1, 0, "user", "a"), (2, 0, "user", "a"), (2, 1, "assistant", "b"), (2, 1, "assistant", "b"),
+            (3, 0, None, "a"), (3, 0, "unknown", "a")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    assert {r[0] for r in chat.maximal_conversations(turns).collect()} == {2, 3}
+    texts = {r["conv_id"]: (r["n_turns"], r["text"]) for r in chat.render(turns).collect()}
+    assert texts[2] == (2, "<|user|>\na<|end|>\n<|assistant|>\nb<|end|>\n")
+    assert texts[3][0] == 2
+
+
 def test_sketches_estimate_similarity():
     from pricelake.llm.shingles import superminhash
 
