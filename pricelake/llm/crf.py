@@ -117,7 +117,8 @@ class Scorer:
             while end < len(order) and (end - at + 1) * len(scores[order[end]]) <= _CELLS:
                 end += 1
             longest = len(scores[order[end - 1]])
-            weight = np.zeros((longest, end - at))
+            # One row more than the longest text, so that every text ends in the same padding.
+            weight = np.zeros((longest + 1, end - at))
             for column, i in enumerate(order[at:end]):
                 weight[: len(scores[i]), column] = np.exp(np.clip(scores[i], -30, 30))
             forward, backward = messages(weight, self.step)

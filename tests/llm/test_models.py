@@ -7,6 +7,7 @@ import numpy as np
 import sentencepiece
 
 from pricelake.llm import html_text, language_id, token_counts, toxicity
+from pricelake.llm.crf import Scorer, Tagger
 from pricelake.llm.dom import Page
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.MODEL)
@@ -81,3 +82,9 @@ def test_text_after_an_open_head_or_an_empty_drawing_counts():
     assert text("<html><head><title>T</title><style>p {}</style><body><p>a</p></body></html>") == "a"
     assert text("<head><meta charset=utf-8><title>T</title><p>a<p>b") == "a\nb"
     assert text('<div><svg viewBox="0 0 1 1"/>a <math/>b <svg><text>x</text><path/></svg>c</div>') == "a b c"
+
+
+def test_scores_do_not_depend_on_the_texts_beside():
+    scorer = Scorer(Tagger({"odd ": 2.0}, -1.0, np.array([[1.0, -1.0], [-0.5, 1.5]])))
+    alone, beside = scorer.marginals(["an odd"])[0], scorer.marginals(["an odd", "a longer text beside it"])[0]
+    assert np.allclose(alone, beside, rtol=1e-12)
