@@ -147,21 +147,24 @@ def _members(coded: DataFrame, half_angle: float) -> tuple[DataFrame, DataFrame]
 
 
 def near_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE) -> DataFrame:
-    """One row per row of ``vectors`` (vec_id, embedding): vec_id, n_links, component_id and kept.
+    """One row per vec_id of ``vectors`` (vec_id, embedding): vec_id, n_links, component_id and kept.
 
-    ``n_links`` counts the other rows at a cosine of at least ``least_cosine``; ``component_id`` is
-    the smallest vec_id that links lead to, and only that row is kept. Null and zero vectors, vectors
-    with null or non-finite components and rows without a vec_id link with nothing, and so do vectors
-    of different length. Rows that repeat a vector are linked with each other.
+    ``n_links`` counts the other ids at a cosine of at least ``least_cosine``; ``component_id`` is the
+    smallest vec_id that links lead to, and only that one is kept. Null and zero vectors, vectors with
+    null or non-finite components and rows without a vec_id link with nothing, and so do vectors of
+    different length. Rows that repeat a vec_id are one vector: if they differ, any usable one.
     """
     theta = math.acos(least_cosine)
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vec"))
     usable = F.forall("vec", lambda x: x.isNotNull() & (F.abs(x) < math.inf)) & F.exists("vec", lambda x: x != 0)
-    prints = {"print_a": F.when(usable & F.col("vec_id").isNotNull(), F.xxhash64("vec")), "print_b": F.xxhash64(F.lit(1), "vec")}
-    keyed = rows.withColumns(prints)
+    print_ = F.when(usable & F.col("vec_id").isNotNull(), F.struct(F.xxhash64("vec").alias("print_a"), F.xxhash64(F.lit(1), "vec").alias("print_b")))
+    rows = rows.withColumn("print", print_)
+    keyed = materialize(rows.groupBy("vec_id").agg(F.min("print").alias("print")).select("vec_id", "print.*"))
+    prints = ["print_a", "print_b"]
+    distinct = rows.where("print IS NOT NULL").groupBy("print").agg(F.first("vec").alias("vec")).select("print.*", "vec")
     classes = materialize(
-        keyed.where("print_a IS NOT NULL").groupBy("print_a", "print_b")
-        .agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("vec").alias("vec"))
+        keyed.where("print_a IS NOT NULL").groupBy(*prints).agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"))
+        .join(distinct, prints)
     )
     coded = materialize(classes.select("id", "copies", "vec").mapInPandas(encode, _CODED))
     members, centres = _members(coded, theta / 2 - _SLACK)
@@ -207,8 +210,8 @@ def near_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE) -> Data
         .join(groups.withColumnRenamed("node", "id"), "id", "left")
         .select("id", (F.col("size") - 1 + F.coalesce("more", F.lit(0))).alias("n_links"), F.coalesce("component", "id").alias("component"))
     )
-    named = classes.select("print_a", "print_b", "id").join(counted, "id").drop("id")
-    return keyed.drop("vec").join(named, ["print_a", "print_b"], "left").select(
+    named = classes.select(*prints, "id").join(counted, "id").drop("id")
+    return keyed.join(named, prints, "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         F.coalesce("component", "vec_id").alias("component_id"),
