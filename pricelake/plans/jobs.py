@@ -1,9 +1,9 @@
 """The pipeline jobs: ingest, clean, indicators and their full refreshes.
 
-Every job is safe to rerun.  Data is written first, by replacing whole partitions with rows
-staged in the run's own folder (so a rerun after a crash rewrites the same rows instead of
-appending duplicates); marks are written afterwards as a new complete snapshot.  A run that
-stops between the two leaves the old marks, and the next run redoes the same work.
+Every job is safe to rerun.  Data is written first, as a new version of the months it changes,
+which readers see all at once; marks are written afterwards as a new complete snapshot.  A run
+that stops between the two leaves the old marks, and the next run redoes the same work.  Runs for
+different symbols may go on at the same time: each applies its change to what the others wrote.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelake.operators import curate as cur
@@ -78,15 +78,24 @@ def current_state(spark: SparkSession, wh: Warehouse, initial_log: DataFrame | N
     return zones.empty(spark, MARKS)
 
 
-def save_marks(spark: SparkSession, wh: Warehouse, state: DataFrame, new: DataFrame, stage: str) -> None:
-    """Write the complete state with ``new`` (``symbol, mark_date``) applied to ``stage``."""
-    up = mk.upsert_marks(state, new, stage)
-    written = state.select("symbol", "stage", "written_at")
-    out = up.join(written, ["symbol", "stage"], "left").select(
-        "symbol", "stage", "mark_date",
-        F.when(F.col("changed"), F.lit(utc_now()).cast("timestamp_ntz")).otherwise(F.col("written_at")).alias("written_at"),
-    )
-    snapshots.write_snapshot(out, wh.state)
+def save_marks(spark: SparkSession, wh: Warehouse, initial: DataFrame, new: DataFrame, stage: str) -> DataFrame:
+    """Publish the complete state with ``new`` (``symbol, mark_date``) applied to ``stage``.
+
+    The other marks are those of the newest snapshot, which another run may have written since this
+    one began, or of ``initial`` if there is none yet. Returns the state with ``changed``.
+    """
+    now = F.lit(utc_now()).cast("timestamp_ntz")
+    new = materialize(new)
+
+    def change(_: int, state: DataFrame | None) -> DataFrame:
+        old = initial if state is None else state
+        written = old.select("symbol", "stage", "written_at")
+        return mk.upsert_marks(old, new, stage).join(written, ["symbol", "stage"], "left").select(
+            "symbol", "stage", "mark_date", F.when(F.col("changed"), now).otherwise(F.col("written_at")).alias("written_at"))
+
+    state = snapshots.update(spark, wh.state, MARKS, change)
+    applied = new.select("symbol", F.lit(stage).alias("stage"), F.lit(True).alias("changed"))
+    return state.join(applied, ["symbol", "stage"], "left").withColumn("changed", F.coalesce("changed", F.lit(False)))
 
 
 # --------------------------------------------------------------------------- ingest
@@ -128,39 +137,23 @@ def ingest_csv(spark: SparkSession, wh: Warehouse, batches: DataFrame) -> RunRep
 # --------------------------------------------------------------------------- clean
 
 
-def merge_latest(existing: DataFrame | None, new_rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Union of existing and new rows, one per (symbol, bar_ts): the latest load wins and a new
+def merge_latest(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """Union of stored and new bars, one per (symbol, bar_ts): the latest load wins and a new
     row wins a tie, so rerunning the same rows rewrites the same values."""
-    new = new_rows.select(*columns).withColumn("_prio", F.lit(1))
-    if existing is None:
-        return new.drop("_prio")
-    keys = new_rows.select("symbol", "year", "month").distinct()
-    old = existing.join(keys, ["symbol", "year", "month"], "left_semi").select(*columns).withColumn("_prio", F.lit(0))
-    both = old.unionByName(new)
-    value_cols = [c for c in columns if c not in ("symbol", "bar_ts")]
-    win = F.max_by(F.struct(*value_cols), F.struct("ingestion_timestamp", "_prio"))
-    return both.groupBy("symbol", "bar_ts").agg(win.alias("_w")).select("symbol", "bar_ts", "_w.*").select(*columns)
-
-
-def stage_and_replace(spark: SparkSession, wh: Warehouse, rows: DataFrame, target: str, label: str) -> int:
-    """Stage ``rows`` in the run's own folder, then replace their partitions in ``target``.
-
-    A target that does not exist yet cannot be among the inputs of ``rows``, so its first
-    write goes straight to it; a rerun after a crash finds the target and takes the staged,
-    partition-replacing path, which rewrites whatever the crashed write left.
-    """
-    if not snapshots.path_exists(spark, target):
-        (zones.by_partition(rows)
-         .write.mode("append").partitionBy(*zones.CURATED_PARTITIONS).parquet(target))
-        return spark.read.schema(rows.schema).parquet(target).count()
-    stage_dir = wh.staging(label)
-    rows.write.parquet(stage_dir)
-    staged = spark.read.schema(rows.schema).parquet(stage_dir)
-    n = staged.count()
-    if n:
-        zones.write_partitions(staged, target)
-    zones.remove_own(spark, stage_dir)
-    return n
+    both = stored.withColumn("_new", F.lit(0)).unionByName(new_rows.withColumn("_new", F.lit(1)))
+    values = [c for c in CURATED_COLUMNS if c not in ("symbol", "bar_ts")]
+    win = F.max_by(F.struct(*values), F.struct("ingestion_timestamp", "_new"))
+    return both.groupBy("symbol", "bar_ts").agg(win.alias("_w")).select("symbol", "bar_ts", "_w.*")
+
+
+def merge_newest(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """Stored rows with those of the same (symbol, bar_ts) replaced and new ones added."""
+    return stored.join(new_rows.select("symbol", "bar_ts"), ["symbol", "bar_ts"], "left_anti").unionByName(new_rows)
+
+
+def selected(symbols: Sequence[str] | None) -> Column | None:
+    """Filter for a list of symbols; None stands for all of them."""
+    return None if symbols is None else F.col("symbol").isin(list(symbols))
 
 
 def clean(spark: SparkSession, wh: Warehouse, raw_lines: DataFrame, marks_log: DataFrame | None = None,
@@ -169,40 +162,48 @@ def clean(spark: SparkSession, wh: Warehouse, raw_lines: DataFrame, marks_log: D
     """Upsert bars of newly loaded lines into curated prices, then advance the clean marks.
 
     ``raw_lines`` has the raw zone's columns.  Pending lines are those of loads on a UTC day
-    strictly after the symbol's clean mark (all of them on a full refresh, which replaces the
-    selected symbols' partitions instead of merging).  Returns the rows this run upserted,
-    before merging with earlier curated rows; nothing changes when nothing is pending.
+    strictly after the symbol's clean mark; they are parsed once and kept for the steps of the run.
+    A full refresh takes all lines and replaces everything stored of the selected symbols, months
+    without rows included.  Returns the rows this run wrote for its pending lines; nothing changes
+    when nothing is pending.
     """
     state = current_state(spark, wh, marks_log)
-    lines = raw_lines if symbols is None else raw_lines.where(F.col("symbol").isin(list(symbols)))
-    if full_refresh:
-        pending = lines
-    else:
-        pending = mk.after_mark(lines, state, "ingestion_date", "clean").drop("mark")
-    if pending.isEmpty():
+    scope = selected(symbols)
+    lines = raw_lines if scope is None else raw_lines.where(scope)
+    pending = lines if full_refresh else mk.after_mark(lines, state, "ingestion_date", "clean")
+    typed = cur.type_lines(pending, keep=["ingestion_timestamp", "ingestion_date"])
+    if not full_refresh:
+        typed = materialize(typed)
+    found, undated = typed.agg(F.count(F.lit(1)), F.count_if(F.col("bar_ts").isNull())).first()
+    if not found and not full_refresh:
         return zones.empty(spark, CURATED)
-    typed = cur.type_lines(pending, keep=["ingestion_timestamp"])
-    undated = typed.where(F.col("bar_ts").isNull())
-    held = zones.read_if_exists(spark, wh.quarantine_lines, undated.schema)
-    if held is not None:
-        undated = undated.join(held.select("batch_id", "line_no"), ["batch_id", "line_no"], "left_anti")
-    undated.write.mode("append").parquet(wh.quarantine_lines)
-    new_rows = cur.curate(typed)
-    existing = None if full_refresh else zones.read_curated(spark, wh)
-    merged = merge_latest(existing, new_rows, CURATED_COLUMNS)
-    result: dict[str, int] = {}
+    if undated:
+        quarantine_lines(spark, wh, typed.where(F.col("bar_ts").isNull()))
+    table = zones.curated_table(spark, wh)
+    result: dict[str, DataFrame] = {}
 
     def body() -> int:
-        result["rows"] = stage_and_replace(spark, wh, merged, wh.curated, "curated")
+        new_rows = cur.curate(typed)
+        version = table.replace(new_rows, scope) if full_refresh else table.upsert(new_rows, merge_latest)
+        written = table.version(version).select(*CURATED_COLUMNS)
+        result["rows"] = written if full_refresh else \
+            mk.after_mark(written, state, "ingestion_date", "clean").select(*CURATED_COLUMNS)
         if stop_before_marks:
             raise RunInterrupted("clean run stopped after its data write")
         # Symbols whose pending lines all lack a date are done with too: their lines are quarantined.
-        new_marks = pending.groupBy("symbol").agg(F.max("ingestion_date").alias("mark_date"))
-        save_marks(spark, wh, state, new_marks, "clean")
-        return result["rows"]
+        save_marks(spark, wh, state, typed.groupBy("symbol").agg(F.max("ingestion_date").alias("mark_date")), "clean")
+        return written.count()
 
     _timed(spark, wh, "clean_job", "clean", body)
-    return new_rows
+    return result["rows"]
+
+
+def quarantine_lines(spark: SparkSession, wh: Warehouse, undated: DataFrame) -> None:
+    """Set aside lines whose date does not parse, each once."""
+    held = zones.read_if_exists(spark, wh.quarantine_lines, undated.schema)
+    if held is not None:
+        undated = undated.join(held.select("batch_id", "line_no"), ["batch_id", "line_no"], "left_anti")
+    undated.write.mode("append").parquet(wh.quarantine_lines)
 
 
 # --------------------------------------------------------------------------- indicators
@@ -231,40 +232,67 @@ def compute_indicators(curated: DataFrame, state: DataFrame, full_refresh: bool,
     return out.where("_fresh").select(*INDICATOR_COLUMNS)
 
 
-def indicators(spark: SparkSession, wh: Warehouse, curated: DataFrame, marks_log: DataFrame | None = None,
+def months_needed(manifest: DataFrame, state: DataFrame, lookback: int) -> DataFrame:
+    """Months of the curated table that new indicators depend on.
+
+    Those are the months from each symbol's indicator mark on, and before it as many as hold
+    ``lookback`` bars by the manifest's row counts; all months of symbols without a mark.
+    """
+    marks = mk.stage_marks(state, "indicators").select("symbol", F.trunc("mark_date", "month").alias("_mark"))
+    month = F.make_date("year", "month", F.lit(1))
+    before = F.when(month < F.col("_mark"), F.col("rows"))
+    later = Window.partitionBy("symbol").orderBy(F.desc("year"), F.desc("month")).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        manifest.join(marks, "symbol", "left")
+        .withColumn("_held", F.coalesce(F.sum(before).over(later), F.lit(0)))
+        .where(F.col("_mark").isNull() | (month >= F.col("_mark")) | (F.col("_held") < lookback))
+        .select("symbol", "year", "month")
+    )
+
+
+def stored_bars(spark: SparkSession, wh: Warehouse, state: DataFrame, full_refresh: bool = False) -> DataFrame:
+    """Curated bars that an indicator run needs."""
+    table = zones.curated_table(spark, wh)
+    manifest = table.manifest()
+    if manifest is None:
+        return zones.empty(spark, CURATED)
+    return table.read(None if full_refresh else months_needed(manifest, state, indicator_lookback()), manifest)
+
+
+def indicators(spark: SparkSession, wh: Warehouse, curated: DataFrame | None = None, marks_log: DataFrame | None = None,
                symbols: Sequence[str] | None = None, full_refresh: bool = False,
                stop_before_marks: bool = False) -> DataFrame:
     """Compute indicators for new curated bars, upsert them by (symbol, bar_ts) into the
-    indicator table, then set each symbol's indicator mark to the latest date written."""
+    indicator table, then set each symbol's indicator mark to the latest date written.
+
+    Bars come from ``curated``, or from the warehouse's curated table, of which only the months
+    that matter are read. A full refresh replaces everything stored of the selected symbols.
+    Returns the rows this run computed.
+    """
     state = current_state(spark, wh, marks_log)
-    bars_in = curated if symbols is None else curated.where(F.col("symbol").isin(list(symbols)))
+    bars_in = stored_bars(spark, wh, state, full_refresh) if curated is None else curated
+    scope = selected(symbols)
+    if scope is not None:
+        bars_in = bars_in.where(scope)
     rows = compute_indicators(bars_in, state, full_refresh)
-    stage_dir = wh.staging("indicator-rows")
-    rows.write.parquet(stage_dir)
-    new_rows = spark.read.schema(rows.schema).parquet(stage_dir)
-    if new_rows.isEmpty():
-        zones.remove_own(spark, stage_dir)
-        return zones.empty(spark, rows.schema)
-    existing = None if full_refresh else zones.read_indicators(spark, wh)
-    if existing is not None:
-        keys = new_rows.select("symbol", "year", "month").distinct()
-        old = existing.join(keys, ["symbol", "year", "month"], "left_semi").join(
-            new_rows.select("symbol", "bar_ts"), ["symbol", "bar_ts"], "left_anti")
-        merged = old.unionByName(new_rows)
-    else:
-        merged = new_rows
+    if not full_refresh:
+        rows = materialize(rows)
+        if rows.isEmpty():
+            return zones.empty(spark, INDICATORS)
+    table = zones.indicator_table(spark, wh)
+    result: dict[str, DataFrame] = {}
 
     def body() -> int:
-        n = stage_and_replace(spark, wh, merged, wh.indicators, "indicators")
+        version = table.replace(rows, scope) if full_refresh else table.upsert(rows, merge_newest)
+        written = table.version(version).select(*INDICATOR_COLUMNS)
+        result["rows"] = written if full_refresh else rows
         if stop_before_marks:
             raise RunInterrupted("indicator run stopped after its data write")
-        new_marks = new_rows.groupBy("symbol").agg(F.max("date").alias("mark_date"))
-        save_marks(spark, wh, state, new_marks, "indicators")
-        return n
+        save_marks(spark, wh, state, result["rows"].groupBy("symbol").agg(F.max("date").alias("mark_date")), "indicators")
+        return written.count()
 
     _timed(spark, wh, "indicator_job", "indicators", body)
-    # The staged rows are the run's result; they stay readable for the caller.
-    return new_rows
+    return result["rows"]
 
 
 # --------------------------------------------------------------------------- query entry points
@@ -330,11 +358,13 @@ def month_slice(spark: SparkSession, tables: str, symbol: str = "QZX", year: int
 
 
 def read_month(spark: SparkSession, wh: Warehouse, symbol: str, year: int, month: int) -> DataFrame:
-    c = zones.read_curated(spark, wh)
-    if c is None:
+    """Bars of one month, from the one version and year folder that hold them."""
+    table = zones.curated_table(spark, wh)
+    manifest = table.manifest()
+    if manifest is None:
         return zones.empty(spark, CURATED)
-    return c.where((F.col("symbol") == symbol) & (F.col("year") == year) & (F.col("month") == month)) \
-        .select(*CURATED_COLUMNS)
+    one = (F.col("symbol") == symbol) & (F.col("year") == year) & (F.col("month") == month)
+    return table.read(manifest.where(one), manifest).where(one)
 
 
 def clean_job_restart(spark: SparkSession, tables: str, warehouse: str | None = None) -> DataFrame:

@@ -130,18 +130,16 @@ def utc_now() -> datetime:
 
 def register_models(spark: SparkSession, registry: str, rows: DataFrame) -> None:
     """Add ``rows`` to the model registry, replacing rows with the same (version, symbol)."""
-    cols = [f.name for f in MODELS.fields]
-    old = snapshots.read_latest(spark, registry, MODELS)
-    new = rows.select(*cols)
-    if old is not None:
-        keep = old.join(new.select("model_version", "symbol"), ["model_version", "symbol"], "left_anti")
-        # The null-symbol key needs a null-safe match.
-        keep = keep.join(
-            new.where(F.col("symbol").isNull()).select(F.col("model_version").alias("_v")),
-            (F.col("symbol").isNull()) & (F.col("model_version") == F.col("_v")), "left_anti",
-        )
-        new = keep.unionByName(new)
-    snapshots.write_snapshot(new, registry)
+    new = rows.select(*MODELS.names)
+    named = new.select(F.col("model_version").alias("_v"), F.col("symbol").alias("_s")).distinct()
+
+    def change(_: int, old: DataFrame | None) -> DataFrame:
+        if old is None:
+            return new
+        same = (F.col("model_version") == F.col("_v")) & F.col("symbol").eqNullSafe(F.col("_s"))
+        return old.join(named, same, "left_anti").unionByName(new)
+
+    snapshots.update(spark, registry, MODELS, change)
 
 
 def train_models(rows: DataFrame, model_version: str, by_time: bool = False,

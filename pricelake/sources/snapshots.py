@@ -1,13 +1,15 @@
-"""Small tables kept as a series of complete snapshots (job state, model registry).
+"""Small tables kept as a series of complete snapshots (job state, model registry, manifests).
 
-Each write goes to a new folder ``<root>/snapshot=<id>``; readers use the newest folder whose
-write finished (it holds ``_SUCCESS``).  A write that dies part way is therefore never read,
-and nothing is ever rewritten in place.
+A snapshot is written to a folder of its own and then renamed to the next free number, which
+publishes it in one step.  Readers use the highest number.  A write that dies part way is never
+read, nothing is rewritten in place, and of two runs that change the same table at the same time
+the later one notices and applies its change to what the earlier one wrote.
 """
 
 from __future__ import annotations
 
-import time
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -19,29 +21,58 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def latest_snapshot_path(spark: SparkSession, root: str) -> str | None:
-    """Folder of the newest complete snapshot under ``root``, or None."""
+def latest_number(spark: SparkSession, root: str) -> int:
+    """Number of the newest snapshot under ``root``; 0 if there is none."""
     fs, p = _fs(spark, root)
     if not fs.exists(p):
-        return None
-    names = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("snapshot=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
-            names.append(name)
-    return f"{root.rstrip('/')}/{max(names)}" if names else None
+        return 0
+    names = [s.getPath().getName() for s in fs.listStatus(p)]
+    return max((int(n.removeprefix("snapshot=")) for n in names if n.startswith("snapshot=")), default=0)
+
+
+def read_number(spark: SparkSession, root: str, number: int, schema: StructType) -> DataFrame | None:
+    return spark.read.schema(schema).parquet(_path(root, number)) if number else None
 
 
 def read_latest(spark: SparkSession, root: str, schema: StructType) -> DataFrame | None:
-    path = latest_snapshot_path(spark, root)
-    return None if path is None else spark.read.schema(schema).parquet(path)
+    return read_number(spark, root, latest_number(spark, root), schema)
+
+
+def update(spark: SparkSession, root: str, schema: StructType,
+           change: Callable[[int, DataFrame | None], DataFrame]) -> DataFrame:
+    """Publish ``change(number, rows)`` of the newest snapshot as the next one and return it.
+
+    If another run publishes first, ``change`` is applied again, to that run's snapshot.
+    """
+    while True:
+        number = latest_number(spark, root)
+        pending = f"_pending-{uuid.uuid4().hex}"
+        change(number, read_number(spark, root, number, schema)).write.parquet(f"{root.rstrip('/')}/{pending}")
+        if _publish(spark, root, pending, number + 1):
+            return read_number(spark, root, number + 1, schema)
+
+
+def _path(root: str, number: int) -> str:
+    return f"{root.rstrip('/')}/snapshot={number:012d}"
+
 
+def _publish(spark: SparkSession, root: str, pending: str, number: int) -> bool:
+    """Rename a finished folder to a snapshot's name, unless that is taken.
 
-def write_snapshot(df: DataFrame, root: str) -> str:
-    """Write ``df`` as the next complete snapshot and return its folder."""
-    path = f"{root.rstrip('/')}/snapshot={time.time_ns():020d}"
-    df.write.mode("errorifexists").parquet(path)
-    return path
+    A folder renamed to an existing one lands inside it, under its own name, which readers skip.
+    """
+    fs, source = _fs(spark, f"{root.rstrip('/')}/{pending}")
+    target = _fs(spark, _path(root, number))[1]
+    inside = _fs(spark, f"{_path(root, number)}/{pending}")[1]
+    renamed = fs.rename(source, target)
+    if renamed and not fs.exists(inside):
+        return True
+    if not fs.exists(target):
+        raise OSError(f"cannot rename {source} to {target}")
+    for own in (inside, source):
+        if fs.exists(own):
+            fs.delete(own, True)
+    return False
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -3,14 +3,13 @@
 - ``raw``: accepted lines as delivered, partitioned by ``symbol, ingestion_date``
 - ``quarantine``: rejected files with their first failing rule; ``quarantine_lines``: lines
   set aside by the clean job because their date does not parse
-- ``curated`` and ``indicators``: typed bars, partitioned by ``symbol, year, month``
+- ``curated`` and ``indicators``: typed bars, replaced by the month of a symbol (see ``versions``)
 - ``state``: snapshots of the job marks; ``models``: snapshots of the model registry
 - ``metrics``: one row per job run; ``predictions``: scored requests
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -19,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pricelake.schemas import CURATED, INDICATORS, MARKS, RAW
 from pricelake.session import new_run_dir
 from pricelake.sources import snapshots
+from pricelake.sources.versions import BarTable
 
-CURATED_PARTITIONS = ("symbol", "year", "month")
 RAW_PARTITIONS = ("symbol", "ingestion_date")
 
 
@@ -67,10 +66,6 @@ class Warehouse:
     def predictions(self) -> str:
         return self.path("predictions")
 
-    def staging(self, label: str) -> str:
-        """A fresh folder for one run's staged rows."""
-        return f"{self.path('_staging')}/{label}-{uuid.uuid4().hex[:12]}"
-
 
 def open_warehouse(spark: SparkSession, root: str | None = None) -> Warehouse:
     """A warehouse at ``root``, or a new one under the session's checkpoint folder."""
@@ -88,12 +83,20 @@ def read_raw(spark: SparkSession, wh: Warehouse) -> DataFrame | None:
     return read_if_exists(spark, wh.raw, RAW)
 
 
+def curated_table(spark: SparkSession, wh: Warehouse) -> BarTable:
+    return BarTable(spark, wh.curated, CURATED)
+
+
+def indicator_table(spark: SparkSession, wh: Warehouse) -> BarTable:
+    return BarTable(spark, wh.indicators, INDICATORS)
+
+
 def read_curated(spark: SparkSession, wh: Warehouse) -> DataFrame | None:
-    return read_if_exists(spark, wh.curated, CURATED)
+    return curated_table(spark, wh).read()
 
 
 def read_indicators(spark: SparkSession, wh: Warehouse) -> DataFrame | None:
-    return read_if_exists(spark, wh.indicators, INDICATORS)
+    return indicator_table(spark, wh).read()
 
 
 def or_empty(df: DataFrame | None, schema) -> DataFrame:
@@ -110,31 +113,5 @@ def read_marks(spark: SparkSession, wh: Warehouse) -> DataFrame | None:
     return snapshots.read_latest(spark, wh.state, MARKS)
 
 
-def by_partition(df: DataFrame, partitions: Sequence[str] = CURATED_PARTITIONS) -> DataFrame:
-    """``df`` dealt so that each month of a symbol is written by one task, as one file.
-
-    A month holds at most one bar per second, which bounds that file. The number of tasks is
-    fixed: creating many small files is what takes time, and adaptive execution would leave a
-    small increment to a single task.
-    """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *partitions)
-
-
-def write_partitions(df: DataFrame, path: str, partitions: Sequence[str] = CURATED_PARTITIONS) -> None:
-    """Replace exactly the partitions present in ``df`` and leave all others untouched."""
-    (by_partition(df, partitions)
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partitions).parquet(path))
-
-
 def append_partitions(df: DataFrame, path: str, partitions: Sequence[str] = RAW_PARTITIONS) -> None:
     df.hint("rebalance", *partitions).write.mode("append").partitionBy(*partitions).parquet(path)
-
-
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this run created."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(p):
-        fs.delete(p, True)
