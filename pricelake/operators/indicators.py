@@ -42,6 +42,15 @@ def indicator_lookback(ma_lengths: Sequence[int] = MA_LENGTHS,
     return max(max(ma_lengths) - 1, volatility_length)
 
 
+def indicator_columns(frame: DataFrame, w: WindowSpec, ma_lengths: Sequence[int] = MA_LENGTHS,
+                      volatility_length: int = VOLATILITY_LENGTH) -> DataFrame:
+    """Add the indicators to rows that ``w`` orders."""
+    frame = frame.withColumn("daily_return", simple_return("close", w))
+    cols = {f"ma_{n}": moving_average("close", n, w) for n in ma_lengths}
+    cols[f"volatility_{volatility_length}"] = rolling_stddev("daily_return", volatility_length, w)
+    return frame.withColumns(cols)
+
+
 def add_indicators(bars: DataFrame, key: Sequence[str] = ("symbol",), order: Sequence[str] = ("bar_ts",),
                    ma_lengths: Sequence[int] = MA_LENGTHS, volatility_length: int = VOLATILITY_LENGTH,
                    chunk_rows: int = DEFAULT_CHUNK_ROWS, keep_position: bool = False) -> DataFrame:
@@ -52,10 +61,7 @@ def add_indicators(bars: DataFrame, key: Sequence[str] = ("symbol",), order: Seq
     (labels, crossovers) reuses it instead of numbering the rows again.
     """
     def compute(frame: DataFrame, w: WindowSpec) -> DataFrame:
-        frame = frame.withColumn("daily_return", simple_return("close", w))
-        cols = {f"ma_{n}": moving_average("close", n, w) for n in ma_lengths}
-        cols[f"volatility_{volatility_length}"] = rolling_stddev("daily_return", volatility_length, w)
-        return frame.withColumns(cols)
+        return indicator_columns(frame, w, ma_lengths, volatility_length)
 
     return over_series(bars, key, order, compute, indicator_lookback(ma_lengths, volatility_length),
                        chunk_rows=chunk_rows, keep_position=keep_position)

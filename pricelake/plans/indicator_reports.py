@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from pricelake.operators.sequence import over_series
+from pricelake.operators.smoothing import add_rsi_macd
 from pricelake.plans import bars
 from pricelake.schemas import FEATURES
 
@@ -55,6 +56,11 @@ def return_spikes(spark: SparkSession, tables: str, threshold: float = 0.2) -> D
     )
 
 
+def rsi_macd(spark: SparkSession, tables: str) -> DataFrame:
+    """Relative strength index, MACD and its signal line for every curated bar with a close."""
+    return add_rsi_macd(bars.curated_bars(spark, tables))
+
+
 def indicator_coverage(spark: SparkSession, tables: str, expected: Sequence[str] = tuple(FEATURES)) -> DataFrame:
     """For each expected indicator column: whether it exists and its non-NULL count per symbol."""
     i = bars.indicator_bars(spark, tables)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -28,6 +29,7 @@ from pricelake.sources import snapshots
 from pricelake.sources import tables as src
 from pricelake.sources import zones
 from pricelake.sources.csv_files import read_delivered_csv
+from pricelake.sources.versions import MANIFEST
 from pricelake.sources.zones import Warehouse
 
 
@@ -52,8 +54,8 @@ def record_run(spark: SparkSession, wh: Warehouse, report: RunReport) -> RunRepo
     """Append the run's metrics (rows, duration, status) to the warehouse's metrics table."""
     row = [(report.job_name, report.stage, int(report.rows_processed), float(report.duration_seconds),
             report.status, utc_now())]
-    spark.createDataFrame(row, "job_name string, stage string, rows_processed bigint, duration_seconds double, "
-                               "status string, pushed_at timestamp_ntz").write.mode("append").parquet(wh.metrics)
+    zones.append(spark.createDataFrame(row, "job_name string, stage string, rows_processed bigint, duration_seconds double, "
+                                            "status string, pushed_at timestamp_ntz"), wh.metrics)
     return report
 
 
@@ -78,14 +80,13 @@ def current_state(spark: SparkSession, wh: Warehouse, initial_log: DataFrame | N
     return zones.empty(spark, MARKS)
 
 
-def save_marks(spark: SparkSession, wh: Warehouse, initial: DataFrame, new: DataFrame, stage: str) -> DataFrame:
+def save_marks(spark: SparkSession, wh: Warehouse, initial: DataFrame, new: DataFrame, stage: str) -> None:
     """Publish the complete state with ``new`` (``symbol, mark_date``) applied to ``stage``.
 
     The other marks are those of the newest snapshot, which another run may have written since this
-    one began, or of ``initial`` if there is none yet. Returns the state with ``changed``.
+    one began, or of ``initial`` if there is none yet.
     """
     now = F.lit(utc_now()).cast("timestamp_ntz")
-    new = materialize(new)
 
     def change(_: int, state: DataFrame | None) -> DataFrame:
         old = initial if state is None else state
@@ -93,9 +94,7 @@ def save_marks(spark: SparkSession, wh: Warehouse, initial: DataFrame, new: Data
         return mk.upsert_marks(old, new, stage).join(written, ["symbol", "stage"], "left").select(
             "symbol", "stage", "mark_date", F.when(F.col("changed"), now).otherwise(F.col("written_at")).alias("written_at"))
 
-    state = snapshots.update(spark, wh.state, MARKS, change)
-    applied = new.select("symbol", F.lit(stage).alias("stage"), F.lit(True).alias("changed"))
-    return state.join(applied, ["symbol", "stage"], "left").withColumn("changed", F.coalesce("changed", F.lit(False)))
+    snapshots.update(spark, wh.state, MARKS, change)
 
 
 # --------------------------------------------------------------------------- ingest
@@ -113,7 +112,7 @@ def ingest(spark: SparkSession, wh: Warehouse, batches: DataFrame, lines: DataFr
         old_q = zones.read_if_exists(spark, wh.quarantine, rejected.schema)
         if old_q is not None:
             rejected = rejected.join(old_q.select("batch_id"), "batch_id", "left_anti")
-        rejected.write.mode("append").parquet(wh.quarantine)
+        zones.append(rejected, wh.quarantine)
         accepted = verdicts.where(F.col("accepted")).select("batch_id", "ingestion_timestamp")
         out = lines.join(accepted, "batch_id").withColumn("ingestion_date", F.to_date("ingestion_timestamp"))
         old = zones.read_raw(spark, wh)
@@ -203,7 +202,7 @@ def quarantine_lines(spark: SparkSession, wh: Warehouse, undated: DataFrame) ->
     held = zones.read_if_exists(spark, wh.quarantine_lines, undated.schema)
     if held is not None:
         undated = undated.join(held.select("batch_id", "line_no"), ["batch_id", "line_no"], "left_anti")
-    undated.write.mode("append").parquet(wh.quarantine_lines)
+    zones.append(undated, wh.quarantine_lines)
 
 
 # --------------------------------------------------------------------------- indicators
@@ -318,6 +317,26 @@ def clean_job(spark: SparkSession, tables: str, symbols: Sequence[str] | None =
     return clean(spark, wh, accepted_raw(spark, tables), src.watermarks(spark, tables), symbols)
 
 
+def concurrent_clean_jobs(spark: SparkSession, tables: str, runs: int = 4, warehouse: str | None = None) -> DataFrame:
+    """Clean runs for different symbols at the same time; returns the state they leave, with each
+    symbol's number of curated bars.
+
+    If a run fails, its error is raised after the others have ended; what they wrote stays.
+    """
+    wh = zones.open_warehouse(spark, warehouse)
+    log = src.watermarks(spark, tables)
+    raw = materialize(accepted_raw(spark, tables))
+    group = F.pmod(F.xxhash64("symbol"), F.lit(runs))
+    with ThreadPoolExecutor(runs) as pool:
+        started = [pool.submit(clean, spark, wh, raw.where(group == k), log) for k in range(runs)]
+    for run in started:
+        run.result()
+    manifest = zones.or_empty(zones.curated_table(spark, wh).manifest(), MANIFEST)
+    held = manifest.groupBy("symbol").agg(F.sum("rows").alias("bars"))
+    return current_state(spark, wh, log).join(held, "symbol", "left").select(
+        "symbol", "stage", "mark_date", F.coalesce("bars", F.lit(0)).cast("long").alias("bars"))
+
+
 def clean_full_refresh(spark: SparkSession, tables: str, symbols: Sequence[str] | None = None,
                        warehouse: str | None = None) -> DataFrame:
     """Rebuild curated prices from every accepted load, ignoring marks; returns the curated table."""

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.operators import marks as mk
-from pricelake.plans import bars
+from pricelake.plans import bars, jobs
 from pricelake.sources import tables as src
+from pricelake.sources import zones
 
 
 def current_marks(spark: SparkSession, tables: str) -> DataFrame:
@@ -27,20 +28,15 @@ def pending_loads(spark: SparkSession, tables: str) -> DataFrame:
     return pending_batches(spark, tables).select("batch_id", "symbol", "ingestion_date", "mark", "lines")
 
 
-def new_clean_marks(spark: SparkSession, tables: str) -> DataFrame:
-    """Per symbol with pending dated lines: the latest load date of its pending files."""
-    pend = pending_batches(spark, tables)
-    dated = bars.typed_lines(spark, tables).where(F.col("bar_ts").isNotNull()).select("batch_id").distinct()
-    with_rows = pend.join(dated, "batch_id", "left_semi").select("symbol").distinct()
-    return pend.join(with_rows, "symbol", "left_semi").groupBy("symbol").agg(
-        F.max("ingestion_date").alias("mark_date")
-    )
-
-
-def mark_upsert(spark: SparkSession, tables: str) -> DataFrame:
-    """Complete state after a clean run: processed symbols' clean marks advanced, all others kept."""
-    old = current_marks(spark, tables)
-    return mk.upsert_marks(old, new_clean_marks(spark, tables), "clean")
+def mark_upsert(spark: SparkSession, tables: str, warehouse: str | None = None) -> DataFrame:
+    """One clean run against the delivered marks; returns the complete state it published after its data."""
+    wh = zones.open_warehouse(spark, warehouse)
+    log = src.watermarks(spark, tables)
+    old = jobs.current_state(spark, wh, log)
+    jobs.clean(spark, wh, jobs.accepted_raw(spark, tables), log)
+    before = old.select("symbol", "stage", F.col("written_at").alias("_then"), F.lit(True).alias("_old"))
+    return jobs.current_state(spark, wh, log).join(before, ["symbol", "stage"], "left").select(
+        "symbol", "stage", "mark_date", (F.col("_old").isNull() | ~F.col("written_at").eqNullSafe(F.col("_then"))).alias("changed"))
 
 
 def late_bars(spark: SparkSession, tables: str) -> DataFrame:
@@ -113,3 +109,9 @@ FROM accepted_lines l JOIN marks m ON m.symbol = l.symbol AND m.stage = 'indicat
 WHERE m.mark_date IS NOT NULL AND l.bar_ts IS NOT NULL AND CAST(l.bar_ts AS DATE) <= m.mark_date
   AND l.ingestion_timestamp > m.written_at
 """
+
+# Concurrent clean runs leave the state of one run, and its bars.
+CONCURRENT_CLEAN_JOBS_SQL = f"""
+SELECT m.symbol, m.stage, m.mark_date, coalesce(c.bars, 0) AS bars
+FROM ({MARK_UPSERT_SQL}) m LEFT JOIN (SELECT symbol, count(*) AS bars FROM ({jobs.CLEAN_JOB_SQL}) GROUP BY symbol) c USING (symbol)
+"""

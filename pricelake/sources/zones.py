@@ -10,6 +10,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -113,5 +114,10 @@ def read_marks(spark: SparkSession, wh: Warehouse) -> DataFrame | None:
     return snapshots.read_latest(spark, wh.state, MARKS)
 
 
+def append(df: DataFrame, path: str) -> None:
+    """Add rows to a log-like table, in a folder of the run's own: runs at the same time don't meet."""
+    df.write.parquet(f"{path}/run={uuid.uuid4().hex}")
+
+
 def append_partitions(df: DataFrame, path: str, partitions: Sequence[str] = RAW_PARTITIONS) -> None:
     df.hint("rebalance", *partitions).write.mode("append").partitionBy(*partitions).parquet(path)

@@ -29,7 +29,7 @@ def ingest_batch(lines: DataFrame, batches_path: str, wh: Warehouse) -> None:
         "batch_id", "symbol", "source", "file_path", "ingestion_timestamp", "rule", "violations")
     if snapshots.path_exists(spark, wh.quarantine):
         rejected = rejected.join(spark.read.parquet(wh.quarantine).select("batch_id"), "batch_id", "left_anti")
-    rejected.write.mode("append").parquet(wh.quarantine)
+    zones.append(rejected, wh.quarantine)
     accepted = verdicts.where(F.col("accepted")).select("batch_id", "ingestion_timestamp")
     out = lines.join(accepted, "batch_id").withColumn("ingestion_date", F.to_date("ingestion_timestamp"))
     days = [r[0] for r in out.select("ingestion_date").distinct().collect()]
