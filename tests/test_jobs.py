@@ -1,5 +1,6 @@
 """Jobs on small deliveries built here: increments, restatements, reruns and restarts."""
 
+import csv
 import os
 import tempfile
 import uuid
@@ -122,6 +123,23 @@ def test_csv_files_bind_by_header_name(spark):
     assert _sorted(zones.read_raw(spark, wh), ["symbol", "line_no", "close"]) == [("A", 1, "1.5"), ("A", 2, "1.7"), ("B", 1, "9")]
 
 
+def test_csv_text_comes_back_as_written(spark):
+    # Made-up cells with every character that CSV treats specially.
+    memos = ['say "hi", ok', "two\nlines", "dos\r\nbreak", " spaced ", "NA", '"', ",", "\\", "back\\\"slash", None, "# not a comment", "é"]
+    folder = tempfile.mkdtemp(prefix="csv files-", dir="/tmp")
+    path = os.path.join(folder, "a [1] {x}*.csv")
+    with open(path, "w", newline="", encoding="utf-8") as f:
+        writer = csv.writer(f, lineterminator="\n")
+        writer.writerow(["memo", "date", "open", "high", "low", "close", "volume"])
+        writer.writerows([["" if m is None else m, "2024-01-01", "1", "2", "1", "1", str(k)] for k, m in enumerate(memos)])
+    header = "memo,date,open,high,low,close,volume"
+    log = "batch_id long, symbol string, file_path string, header string"
+    rows = read_delivered_csv(spark, spark.createDataFrame([(1, "A", path, header)], log)).orderBy("line_no").collect()
+    assert [(r["line_no"], r["volume"], r["memo"]) for r in rows] == [(k + 1, str(k), m) for k, m in enumerate(memos)]
+    with pytest.raises(FileNotFoundError, match="absent.csv"):
+        read_delivered_csv(spark, spark.createDataFrame([(1, "A", path, header), (2, "A", folder + "/absent.csv", header)], log))
+
+
 def _delivery(spark, dates):
     # One made-up file with a line per date, as it is delivered.
     loaded = datetime(2024, 3, 1, 8)
