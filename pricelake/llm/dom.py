@@ -16,18 +16,21 @@ BLOCKS = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Not the head: all that it may hold is silent or void itself, and its end tag may be left out.
 SILENT = frozenset(
-    "script style noscript template title button select option textarea datalist svg math iframe object canvas".split()
+    "script style noscript template title button select option textarea datalist svg iframe object canvas".split()
 )
 # A start tag of the key closes an open element of the values, up to the nearest boundary.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 BOUNDARIES = frozenset("ul ol menu dl table body html".split())
-FEATURES = 14
 _TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _MARK = re.compile(r"[.,;:!?]")
 
 
 class Page(HTMLParser):
-    """Parses leniently: unclosed and stray tags never fail."""
+    """Parses leniently: unclosed and stray tags never fail.
+
+    Unknown ``<![`` sections are comments, as browsers read them. A comment that is never closed ends
+    with the page.
+    """
 
     def __init__(self, html: str | None):
         super().__init__(convert_charrefs=True)
@@ -39,6 +42,14 @@ class Page(HTMLParser):
         self.feed(html or "")
         self.close()
 
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        end = super().parse_comment(i, report)
+        return end if end >= 0 else len(self.rawdata)
+
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        end = self.rawdata.find(">", i)
+        return end + 1 if end >= 0 else len(self.rawdata)
+
     def _pop(self, at: int) -> None:
         for tag, _ in self.open[at:]:
             self.links -= tag == "a"
@@ -108,7 +119,7 @@ class Page(HTMLParser):
         return "\n".join(line for line in lines if line)
 
     def features(self, odds: dict[str, float]) -> np.ndarray:
-        """(node, feature): density of the subtree, names, depth and comparison with siblings."""
+        """(node, feature): density of the subtree, names here and above, depth and comparison with siblings."""
         n = len(self.parent)
         parent = self.parent
         total = [[*own, 1] for own in self.own]
@@ -126,16 +137,20 @@ class Page(HTMLParser):
                 up[k] += down[k]
         page = max(1, total[0][0])
         rows = []
+        # The clearest names among the elements that a block lies in, for and against.
+        best, worst = [0.0] * n, [0.0] * n
         for i in range(n):
             size, linked, marks, inline, blocks = total[i]
             above = total[max(parent[i], 0)][0]
             known = [odds[t] for t in self.tokens[i] if t in odds]
             siblings = children[parent[i]] if i else 1
+            outer = (best[parent[i]], worst[parent[i]]) if i else (0.0, 0.0)
+            best[i], worst[i] = max(outer[0], *known, 0.0), min(outer[1], *known, 0.0)
             rows.append(
                 (
                     size, linked / max(1, size), 100 * marks / max(1, size), 100 * (inline + blocks) / max(1, size), blocks,
                     sum(known), max(known, default=0.0), min(known, default=0.0),
-                    depth[i], siblings, place[i] / siblings, size / max(1, above), size / page, before[i] / page,
+                    depth[i], siblings, place[i] / siblings, size / max(1, above), size / page, before[i] / page, *outer,
                 )
             )
         return np.array(rows, np.float32)

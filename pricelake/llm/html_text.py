@@ -71,6 +71,8 @@ def training_page(seed: int) -> str:
         kind = draw.random()
         if kind < 0.15:  # unclosed, as many pages have it
             return f"<p><b>{words(2, 20)}<br>"
+        if kind < 0.3:  # one short line
+            return f"<p>{words(1, 12)}</p>"
         if kind < 0.8:
             return f"<p>{sentences(1, 9)}</p>"
         if kind < 0.88:
@@ -80,7 +82,7 @@ def training_page(seed: int) -> str:
         return f"<blockquote><p>{sentences(1, 3)}</p></blockquote>"
 
     others = lambda most: "".join(other(draw.choice([*OTHER_NAMES])) for _ in range(draw.randint(0, most)))
-    parts = [block() for _ in range(draw.choice([0, 1, 1, 1, 2, 3, 8, 16, 30]))]
+    parts = [block() for _ in range(draw.choice([0, 1, 1, 1, 2, 2, 3, 8, 16, 30]))]
     if draw.random() < 0.5:
         parts.insert(draw.randint(0, len(parts)), other(draw.choice([*OTHER_NAMES])))
     tag = draw.choice(["article", "article", "main", "div", "section"])

@@ -84,6 +84,20 @@ def test_text_after_an_open_head_or_an_empty_drawing_counts():
     assert text('<div><svg viewBox="0 0 1 1"/>a <math/>b <svg><text>x</text><path/></svg>c</div>') == "a b c"
 
 
+def test_broken_markup_and_formulas_keep_their_text():
+    text = lambda html: (page := Page(html)).text(np.ones(len(page.parent), bool))
+    assert text("<p>a<![foo[x]]>b<![if IE]>c<![endif]><![CDATA[x]]>d") == "abcd"
+    assert [text(f"<p>a{end}") for end in ("<!-- never closed <p>b", "<![", "<![x")] == ["a"] * 3
+    assert text("<p>a <math><mi>x</mi>=<mn>2</mn></math> b") == "a x=2 b"
+
+
+def test_short_articles_keep_all_their_lines():
+    extractor = html_text.Extractor()
+    around = '<nav><a href="/">Home</a></nav><div class="ad">Buy this now.</div>{}<footer>&copy; us</footer>'
+    pages = [around.format(f"<article><h1>A short title {k}</h1><p>{'word ' * k}end.</article>") for k in range(1, 15)]
+    assert extractor.texts(pages) == [f"A short title {k}\n{'word ' * k}end." for k in range(1, 15)]
+
+
 def test_scores_do_not_depend_on_the_texts_beside():
     scorer = Scorer(Tagger({"odd ": 2.0}, -1.0, np.array([[1.0, -1.0], [-0.5, 1.5]])))
     alone, beside = scorer.marginals(["an odd"])[0], scorer.marginals(["an odd", "a longer text beside it"])[0]

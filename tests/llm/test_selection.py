@@ -84,14 +84,29 @@ def test_near_duplicates_equal_brute_force(spark):
 
 
 def test_leaks_tolerate_replaced_words(spark):
-    items = spark.createDataFrame([(1, _prose(900, 30)), (2, _prose(901, 40)), (3, "too short"), (4, None)], "item_id long, text string")
+    items = spark.createDataFrame([(1, _prose(900, 30)), (2, _prose(901, 40)), (3, "too short"), (4, None), (5, "what is the capital of Utopia"), (6, "?")], "item_id long, text string")
     words = _prose(900, 30).split()
     words[4] = words[15] = words[22] = "replaced"
-    leaked = [(1000, _prose(7, 50) + " " + " ".join(words).upper() + ". " + _prose(8, 9), "en", "s"), (1001, _prose(901, 40), "en", "s")]
+    leaked = [(1000, _prose(7, 50) + " " + " ".join(words).upper() + ". " + _prose(8, 9), "en", "s"), (1001, _prose(901, 40), "en", "s"),
+              (1002, _prose(9, 30) + " What is the capital of Utopia? " + _prose(10, 5), "en", "s"), (1003, "what is the capital of", "en", "s"),
+              (1004, "Too short!", "en", "s"), (1005, "this is too short a text", "en", "s"), (None, _prose(901, 40), "en", "s")]
     docs = _corpus(spark).union(spark.createDataFrame(leaked, DOCS))
     found = {(r["doc_id"], r["item_id"]) for r in decontaminate.find_leaks(docs, items).collect()}
-    assert found == {(1000, 1), (1001, 2)}
-    assert decontaminate.drop_leaks(docs, items).count() == docs.count() - 2
+    assert found == {(1000, 1), (1001, 2), (1002, 5), (1004, 3), (None, 2)}
+    clean = decontaminate.drop_leaks(docs, items)
+    assert clean.columns == docs.columns and clean.count() == docs.count() - 5
+
+
+def test_long_items_match_passages_and_not_their_topic(spark):
+    # Made-up texts whose commonest word is every fifth: any two of them share many words along some alignment.
+    draw = random.Random(6)
+    prose = lambda n: [f"w{int(draw.paretovariate(0.3))}" for _ in range(n)]
+    item = prose(400)
+    docs = [(k, " ".join(prose(300))) for k in range(60)]
+    docs += [(100 + k, " ".join(prose(80) + item[25 * k : 25 * k + 13] + prose(80))) for k in range(15)]
+    found = decontaminate.find_leaks(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    assert {r["doc_id"] for r in found.collect()} == {100 + k for k in range(15)}
 
 
 def test_every_passage_above_the_threshold_is_found(spark):
@@ -102,9 +117,10 @@ def test_every_passage_above_the_threshold_is_found(spark):
     for percent in (20, 30, 40, 65):
         for k, words in items.items():
             copy = [f"new{draw.randrange(10**9)}" if draw.random() < percent / 100 else w for w in words]
-            equal = sum(a == b for a, b in zip(copy, words))
+            same = [a == b for a, b in zip(copy, words)]
+            most = max(sum(same[i : i + 22]) for i in range(max(1, len(same) - 21)))
             docs.append((1000 * percent + k, " ".join(["before", *copy, "after"])))
-            if equal >= 13 or 100 * equal >= 60 * len(words):
+            if most >= 13 or len(words) < 22 and 100 * most >= 60 * len(words):
                 expected.add((1000 * percent + k, k))
     docs = spark.createDataFrame(docs, "doc_id long, text string")
     benchmark = spark.createDataFrame([(k, " ".join(w)) for k, w in items.items()], "item_id long, text string")
