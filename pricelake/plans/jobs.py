@@ -115,7 +115,7 @@ def ingest(spark: SparkSession, wh: Warehouse, batches: DataFrame, lines: DataFr
         zones.append(rejected, wh.quarantine)
         accepted = verdicts.where(F.col("accepted")).select("batch_id", "ingestion_timestamp")
         out = lines.join(accepted, "batch_id").withColumn("ingestion_date", F.to_date("ingestion_timestamp"))
-        old = zones.read_raw(spark, wh)
+        old = zones.read_loads(spark, wh)
         if old is not None:
             out = out.join(old.select("batch_id", "line_no"), ["batch_id", "line_no"], "left_anti")
         if out.isEmpty():

@@ -3,8 +3,11 @@
 - ``raw``: accepted lines as delivered, partitioned by ``symbol, ingestion_date``
 - ``quarantine``: rejected files with their first failing rule; ``quarantine_lines``: lines
   set aside by the clean job because their date does not parse
+- ``archive``: copies of old loads that left the raw zone, one folder per move; ``archived``: snapshots
+  of the ledger that says which files they are
 - ``curated`` and ``indicators``: typed bars, replaced by the month of a symbol (see ``versions``)
-- ``state``: snapshots of the job marks; ``models``: snapshots of the model registry
+- ``state``: snapshots of the job marks; ``models``: snapshots of the model registry;
+  ``served``: snapshots of the version that serves each symbol
 - ``metrics``: one row per job run; ``predictions``: scored requests
 """
 
@@ -15,6 +18,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from pricelake.schemas import CURATED, INDICATORS, MARKS, RAW
 from pricelake.session import new_run_dir
@@ -23,6 +27,18 @@ from pricelake.sources.versions import BarTable
 
 RAW_PARTITIONS = ("symbol", "ingestion_date")
 
+# What tells one file's lines in the raw zone from another's.
+FILE = ["batch_id", "symbol"]
+
+# One row per archived file; ``run`` names the move whose folder holds its lines.
+ARCHIVED = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("symbol", T.StringType()),
+    T.StructField("ingestion_date", T.DateType()),
+    T.StructField("lines", T.LongType()),
+    T.StructField("run", T.StringType()),
+])
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -51,6 +67,18 @@ class Warehouse:
     def models(self) -> str:
         return self.path("models")
 
+    @property
+    def served(self) -> str:
+        return self.path("served")
+
+    @property
+    def archive(self) -> str:
+        return self.path("archive")
+
+    @property
+    def archived(self) -> str:
+        return self.path("archived")
+
     @property
     def metrics(self) -> str:
         return self.path("metrics")
@@ -81,7 +109,27 @@ def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame | None:
 
 
 def read_raw(spark: SparkSession, wh: Warehouse) -> DataFrame | None:
-    return read_if_exists(spark, wh.raw, RAW)
+    """The raw zone without the files that were archived."""
+    raw, archived = read_if_exists(spark, wh.raw, RAW), snapshots.read_latest(spark, wh.archived, ARCHIVED)
+    if raw is None or archived is None:
+        return raw
+    return raw.join(archived.select(*FILE), FILE, "left_anti").select(*RAW.names)
+
+
+def read_archive(spark: SparkSession, wh: Warehouse) -> DataFrame | None:
+    """Lines of archived files, each from the move that the ledger names for it."""
+    archived = snapshots.read_latest(spark, wh.archived, ARCHIVED)
+    if archived is None:
+        return None
+    schema = T.StructType([*RAW.fields, T.StructField("run", T.StringType())])
+    copies = spark.read.schema(schema).parquet(wh.archive)
+    return copies.join(archived.select(*FILE, "run"), [*FILE, "run"], "left_semi").select(*RAW.names)
+
+
+def read_loads(spark: SparkSession, wh: Warehouse) -> DataFrame | None:
+    """All lines ever ingested, archived or not: the input of a full refresh."""
+    raw, archive = read_raw(spark, wh), read_archive(spark, wh)
+    return raw if archive is None else archive if raw is None else raw.unionByName(archive)
 
 
 def curated_table(spark: SparkSession, wh: Warehouse) -> BarTable:

@@ -34,7 +34,7 @@ def ingest_batch(lines: DataFrame, batches_path: str, wh: Warehouse) -> None:
     out = lines.join(accepted, "batch_id").withColumn("ingestion_date", F.to_date("ingestion_timestamp"))
     days = [r[0] for r in out.select("ingestion_date").distinct().collect()]
     if days and snapshots.path_exists(spark, wh.raw):
-        seen = zones.read_raw(spark, wh).where(F.col("ingestion_date").isin(days)).select("batch_id", "line_no")
+        seen = zones.read_loads(spark, wh).where(F.col("ingestion_date").isin(days)).select("batch_id", "line_no")
         out = out.join(seen, ["batch_id", "line_no"], "left_anti")
     zones.append_partitions(out.select(*[f.name for f in RAW.fields]), wh.raw)
     verdicts.unpersist()
