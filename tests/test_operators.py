@@ -147,6 +147,15 @@ def test_hash_split_exact_size(spark, n):
     assert split.count() == m
 
 
+@pytest.mark.parametrize("rows_per_bucket", [1, 30, 10_000])
+def test_hash_split_takes_the_rows_first_by_hash(spark, rows_per_bucket):
+    df = spark.range(5000).select(F.lit("s").alias("symbol"), F.timestamp_seconds("id").cast("timestamp_ntz").alias("bar_ts"))
+    hashed = [r[0] for r in df.select(features.split_hash(7)).collect()]
+    split = features.hash_split(df, 0.3, 7, rows_per_bucket=rows_per_bucket)
+    got = sorted(r[0] for r in split.where("is_test").select(features.split_hash(7)).collect())
+    assert got == sorted(hashed)[:1500] and split.count() == 5000
+
+
 def test_newton_reaches_the_penalised_optimum():
     rng = np.random.default_rng(1)
     x = np.column_stack([rng.normal(0, 0.02, 300), rng.normal(100, 5, 300), rng.normal(100, 5, 300),
