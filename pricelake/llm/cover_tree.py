@@ -13,6 +13,8 @@ from dataclasses import dataclass
 import numpy as np
 
 _SLACK = 1e-7
+# Queries that walk a tree together.
+_TOGETHER = 256
 
 
 @dataclass
@@ -114,3 +116,56 @@ class CoverTree:
                 break
             if any(-high >= w.least and low <= w.high for w in windows):
                 offer(self.first[place], self.last[place])
+
+    def search_many(self, queries: np.ndarray, labels: np.ndarray, same: bool, skip: np.ndarray,
+                    low: np.ndarray, high: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """``search`` for many queries at once, each with a row of window bounds in ``low`` and ``high``.
+
+        Returns query, window, id and score of every point found. The tree is walked level by level, for
+        queries near the same centre together, so that scores come from products of whole matrices.
+        """
+        top = slice(self.first[0], max(self.last[0], 1))
+        nearest = np.argsort((queries @ self.points[top].T).argmax(axis=1), kind="stable")
+        found = []
+        for at in range(0, len(queries), _TOGETHER):
+            part = nearest[at : at + _TOGETHER]
+            query, *rest = self._walk(queries[part], labels[part, None], same, skip[part, None], low[part], high[part], k)
+            found.append((part[query], *rest))
+        return tuple(np.concatenate(column) for column in zip(*found))
+
+    def _walk(self, queries, labels, same, skip, low, high, k):
+        scale = np.linalg.norm(queries, axis=1, keepdims=True) * self.norm
+        windows = range(low.shape[1])
+        best = np.full((*low.shape, k), -np.inf)
+        least, levels, places = low, [], np.zeros(1, np.int64)
+        while len(places):
+            products = queries @ self.points[places].T
+            fits = ((self.labels[places] == labels) == same) & (self.ids[places] != skip)
+            scores = np.where(fits, products, -np.inf)
+            levels.append((places, scores))
+            for w in windows:
+                inside = np.where(scores <= high[:, w, None], scores, -np.inf)
+                best[:, w] = np.partition(np.concatenate([best[:, w], inside], axis=1), -k, axis=1)[:, -k:]
+            least = np.maximum(low, best.min(axis=2))
+            inner = np.flatnonzero(self.last[places] > self.first[places])
+            nodes = places[inner]
+            # Cosines of the angle less and plus the spread.
+            cosine = np.clip(products[:, inner] / np.where(scale > 0, scale, 1.0), -1, 1)
+            along, across = cosine * np.cos(self.spread[nodes]), np.sqrt(1 - cosine * cosine) * np.sin(self.spread[nodes])
+            most = scale * (np.where(cosine >= np.cos(self.spread[nodes]), 1.0, along + across) + _SLACK)
+            fewest = scale * (np.where(cosine <= -np.cos(self.spread[nodes]), -1.0, along - across) - _SLACK)
+            opened = np.zeros(len(nodes), bool)
+            for w in windows:
+                opened |= ((most >= least[:, w, None]) & (fewest <= high[:, w, None])).any(axis=0)
+            first, size = self.first[nodes[opened]], (self.last - self.first)[nodes[opened]]
+            places = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+        found = []
+        for places, scores in levels:
+            for w in windows:
+                row, column = np.nonzero((scores >= least[:, w, None]) & (scores <= high[:, w, None]) & (scores > -np.inf))
+                found.append((row, np.full(len(row), w), self.ids[places[column]], scores[row, column]))
+        row, window, ids, scores = (np.concatenate(column) for column in zip(*found))
+        order = np.lexsort((ids, -scores, window, row))
+        group = (row * len(windows) + window)[order]
+        first = order[np.arange(len(group)) - np.searchsorted(group, group) < k]
+        return row[first], window[first], ids[first], scores[first]

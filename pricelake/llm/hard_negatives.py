@@ -9,21 +9,20 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window as Over
 from pyspark.sql import functions as F
 
-from pricelake.llm.cover_tree import CoverTree, Window
+from pricelake.llm.cover_tree import CoverTree
 from pricelake.session import materialize
 
 POSITIVES, NEGATIVES = 5, 10
 # A negative scores from 30% to 90% of the positive.
 LEAST_PERCENT, MOST_PERCENT = 30, 90
 STEPS = 256
-TREE_ROWS, ANCHOR_ROWS = 4096, 1024
+TREE_ROWS, ANCHOR_ROWS = 4096, 4096
 
 
 def _prepared(vectors: DataFrame, steps: int) -> DataFrame:
@@ -35,9 +34,13 @@ def _prepared(vectors: DataFrame, steps: int) -> DataFrame:
     return rows.groupBy("vec_id").agg(F.min(F.struct("label", "vec")).alias("r")).select("vec_id", "r.*", F.size("r.vec").alias("dim"))
 
 
-def _blocks(rows: DataFrame, size: int) -> Column:
-    """Which of the blocks of about ``size`` rows a row belongs to."""
-    return F.pmod(F.xxhash64("vec_id"), F.lit(max(1, math.ceil(rows.count() / size)))).alias("block")
+def _block(rows: int, size: int) -> Column:
+    """Which of the blocks of about ``size`` rows, of ``rows`` in all, a row belongs to."""
+    return F.pmod(F.xxhash64("vec_id"), F.lit(_blocks(rows, size)))
+
+
+def _blocks(rows: int, size: int) -> int:
+    return max(1, math.ceil(rows / size))
 
 
 def _trees(rows: DataFrame) -> DataFrame:
@@ -48,31 +51,42 @@ def _trees(rows: DataFrame) -> DataFrame:
         tree = CoverTree.build(part["vec_id"].to_numpy(), part["label"].to_numpy(), np.stack(part["vec"].to_numpy()))
         return pd.DataFrame({"dim": part["dim"].iloc[:1], "block": part["block"].iloc[:1], "tree": [pickle.dumps(tree)]})
 
-    return rows.select("*", _blocks(rows, TREE_ROWS)).groupBy("dim", "block").applyInPandas(build, "dim int, block long, tree binary")
+    return rows.withColumn("block", _block(rows.count(), TREE_ROWS)).groupBy("dim", "block").applyInPandas(
+        build, "dim int, block long, tree binary")
 
 
 def _visit(anchors: DataFrame, trees: DataFrame, same: bool, k: int) -> DataFrame:
     """(anchor_id, low, high, found_id, score): up to ``k`` rows for each anchor, window and tree.
 
-    ``anchors`` has vec_id, label, vec, dim and ``windows``, an array of (low, high).
+    ``anchors`` has vec_id, label, vec, dim and ``windows``, an array of (low, high). Every block of
+    anchors meets every tree in a group of its own, so neither side is ever held whole in one place.
     """
 
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for packed, asking in zip(batch["tree"], batch["asking"]):
-                tree = pickle.loads(packed)
-                found = []
-                for row in asking:
-                    windows = [Window(w["low"], w["high"], k) for w in row["windows"]]
-                    tree.search(np.asarray(row["vec"]), row["label"], same, row["vec_id"], windows)
-                    found += [(row["vec_id"], w.low, w.high, i, s) for w in windows for i, s in zip(w.ids, w.scores)]
-                yield pd.DataFrame(found, columns=["anchor_id", "low", "high", "found_id", "score"])
-
-    blocks = anchors.groupBy("dim", _blocks(anchors, ANCHOR_ROWS).alias("asked")).agg(
-        F.collect_list(F.struct("vec_id", "label", "vec", "windows")).alias("asking"))
-    places = trees.agg(F.max("block")).first()[0]
-    dealt = blocks.select("dim", "asking", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(places or 0).cast("long"))).alias("block"))
-    return dealt.join(trees, ["dim", "block"]).select("tree", "asking").mapInPandas(
+    def search(key: tuple, packed: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
+        columns = ["anchor_id", "low", "high", "found_id", "score"]
+        if packed.empty or asking.empty:
+            return pd.DataFrame(columns=columns)
+        tree, ids = pickle.loads(packed["tree"].iloc[0]), asking["vec_id"].to_numpy()
+        # Anchors with fewer windows get some that nothing fits.
+        low, high = np.full((2, len(ids), asking["low"].map(len).max()), math.inf)
+        high *= -1
+        for bounds, column in ((low, asking["low"]), (high, asking["high"])):
+            for row, values in zip(bounds, column):
+                row[: len(values)] = values
+        query, window, found, scores = tree.search_many(
+            np.stack(asking["vec"].to_numpy()), asking["label"].to_numpy(), same, ids, low, high, k)
+        return pd.DataFrame(dict(zip(columns, (ids[query], low[query, window], high[query, window], found, scores))))
+
+    def each(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+
+    count = anchors.count()
+    places = (trees.agg(F.max("block")).first()[0] or 0) + 1
+    dealt = anchors.select("dim", each(places).alias("block"), _block(count, ANCHOR_ROWS).alias("asked"),
+                           "vec_id", "label", "vec", F.col("windows.low").alias("low"), F.col("windows.high").alias("high"))
+    copies = trees.select("dim", "block", each(_blocks(count, ANCHOR_ROWS)).alias("asked"), "tree")
+    group = ["dim", "block", "asked"]
+    return copies.groupBy(*group).cogroup(dealt.groupBy(*group)).applyInPandas(
         search, "anchor_id long, low double, high double, found_id long, score double")
 
 

@@ -79,3 +79,30 @@ def test_cover_tree_opens_few_nodes_of_tight_groups():
     order = np.lexsort((np.arange(2000), -(points @ points[7])))
     assert list(window.ids) == list(order[:10])
     assert sum(scored) < 600
+
+
+def test_many_searches_at_once_equal_single_ones():
+    draw = np.random.default_rng(7)
+    points = np.rint(np.concatenate([100 * draw.standard_normal((400, 8)), np.repeat(50 * draw.standard_normal((5, 8)), 40, axis=0)]))
+    ids, labels = draw.permutation(600), draw.integers(0, 3, 600)
+    tree = CoverTree.build(ids, labels, points)
+    low, high = np.tile([-math.inf, 3000.0, math.inf], (600, 1)), np.tile([math.inf, 9000.0, -math.inf], (600, 1))
+    for same in (True, False):
+        query, window, found, scores = tree.search_many(points, labels, same, ids, low, high, 6)
+        for q in range(0, 600, 7):
+            for w in range(3):
+                one = Window(low[q, w], high[q, w], 6)
+                tree.search(points[q], labels[q], same, ids[q], [one])
+                mine = (query == q) & (window == w)
+                assert list(found[mine]) == list(one.ids) and list(scores[mine]) == list(one.scores)
+
+
+def test_anchors_are_never_copied_for_all_trees_into_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(hard_negatives, "TREE_ROWS", 16)
+    draw = np.random.default_rng(9)
+    rows = [(i, i % 3, [float(x) for x in draw.standard_normal(8)], 0) for i in range(200)]
+    vectors = hard_negatives._prepared(spark.createDataFrame(rows, VECTORS), 256)
+    windows = hard_negatives.F.expr("array(struct(double('-infinity') AS low, double('infinity') AS high))")
+    found = hard_negatives._visit(vectors.withColumn("windows", windows), hard_negatives._trees(vectors), True, 5)
+    assert found.count() > 0
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
