@@ -171,3 +171,12 @@ def test_undated_lines_are_quarantined_once_and_marked(spark):
     assert zones.read_curated(spark, wh).count() == 1
     marks = {r["stage"]: r["mark_date"] for r in zones.read_marks(spark, wh).collect()}
     assert marks["clean"] == date(2024, 3, 2)
+
+
+def test_the_raw_zone_has_few_folders_for_many_symbols_and_days(spark):
+    wh = _wh(spark)
+    rows = [(n, 1, f"S{n % 40}", "2024-01-02", "5", datetime(2024, 3, 1 + n % 25, 8)) for n in range(200)]
+    raw = _raw(spark, rows)
+    zones.append_partitions(raw, wh.raw)
+    assert len({os.path.dirname(f) for f in zones.read_raw(spark, wh).inputFiles()}) <= zones.SYMBOL_GROUPS
+    assert _sorted(zones.read_raw(spark, wh), ["batch_id", "symbol", "ingestion_date"]) == _sorted(raw, ["batch_id", "symbol", "ingestion_date"])
