@@ -9,8 +9,9 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from pricelake.operators import curate as cur
 from pricelake.plans import jobs
-from pricelake.schemas import CURATED_COLUMNS, INDICATOR_COLUMNS, RAW, TABLES
+from pricelake.schemas import CURATED_COLUMNS, INDICATOR_COLUMNS, MARKS, RAW, TABLES
 from pricelake.session import checkpoint_root
 from pricelake.sources import zones
 from pricelake.sources.csv_files import read_delivered_csv
@@ -180,3 +181,11 @@ def test_the_raw_zone_has_few_folders_for_many_symbols_and_days(spark):
     zones.append_partitions(raw, wh.raw)
     assert len({os.path.dirname(f) for f in zones.read_raw(spark, wh).inputFiles()}) <= zones.SYMBOL_GROUPS
     assert _sorted(zones.read_raw(spark, wh), ["batch_id", "symbol", "ingestion_date"]) == _sorted(raw, ["batch_id", "symbol", "ingestion_date"])
+
+
+def test_a_full_refresh_shuffles_whole_bars_only_by_month_and_by_chunk(spark):
+    lines = cur.type_lines(_raw(spark, [(1, 1, "S", "2024-01-02", "5", datetime(2024, 3, 1, 8))]), keep=["ingestion_timestamp"])
+    rows = jobs.compute_indicators(cur.curate(lines), zones.empty(spark, MARKS), full_refresh=True)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    # Two of whole bars; the numbers of bars by month take three small ones.
+    assert plan.count("Exchange hashpartitioning") == 5
