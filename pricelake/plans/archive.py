@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pricelake.operators import marks as mk
 from pricelake.plans import bars, jobs
 from pricelake.schemas import RAW
-from pricelake.session import materialize
+from pricelake.session import stage
 from pricelake.sources import snapshots, zones
 from pricelake.sources import tables as src
 
@@ -55,7 +55,7 @@ def archive(spark: SparkSession, wh: zones.Warehouse, marks: DataFrame, keep_day
     if raw is None:
         return zones.empty(spark, zones.ARCHIVED)
     run = uuid.uuid4().hex
-    chosen = materialize(old_loads(raw, marks, keep_days).withColumn("run", F.lit(run)).select(*zones.ARCHIVED.names))
+    chosen = stage(old_loads(raw, marks, keep_days).withColumn("run", F.lit(run)).select(*zones.ARCHIVED.names))
     if chosen.isEmpty():
         return chosen
     # The dates are known by now, so that only their folders are read.
