@@ -31,8 +31,9 @@ def ingest_batch(lines: DataFrame, batches_path: str, wh: Warehouse) -> None:
         rejected = rejected.join(spark.read.parquet(wh.quarantine).select("batch_id"), "batch_id", "left_anti")
     zones.append(rejected, wh.quarantine)
     accepted = verdicts.where(F.col("accepted")).select("batch_id", "ingestion_timestamp")
-    out = lines.join(accepted, "batch_id").withColumn("ingestion_date", F.to_date("ingestion_timestamp"))
-    days = [r[0] for r in out.select("ingestion_date").distinct().collect()]
+    accepted = accepted.withColumn("ingestion_date", F.to_date("ingestion_timestamp"))
+    out = lines.join(accepted, "batch_id")
+    days = [r[0] for r in accepted.select("ingestion_date").distinct().collect()]
     if days and snapshots.path_exists(spark, wh.raw):
         seen = zones.read_loads(spark, wh).where(F.col("ingestion_date").isin(days)).select("batch_id", "line_no")
         out = out.join(seen, ["batch_id", "line_no"], "left_anti")
