@@ -1,7 +1,7 @@
 """Operators on small inputs built here, including odd rows."""
 
 import math
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pricelake.functions import cells
 from pricelake.functions.model import linear_score, sigmoid
-from pricelake.operators import curate, features, logistic, validate
+from pricelake.operators import curate, features, logistic, sequence, validate
 from pricelake.operators.indicators import add_indicators
 from pricelake.operators.sequence import over_series, with_position
 from pricelake.schemas import BAR_LINES, LOAD_BATCHES
@@ -198,3 +198,27 @@ def test_unconverged_fit_raises():
     x, y = np.array([[0.0], [1.0], [2.0], [3.0]]), np.array([0.0, 1.0, 0.0, 1.0])
     with pytest.raises(logistic.NotConverged):
         logistic.newton_fit(x, y, max_iter=1)
+
+
+def test_short_and_long_series_are_labelled_alike(spark):
+    """Symbols that fit one task take plain windows, the others chunks; both label the same rows."""
+    rows = [(s, datetime(2020, 1, 1) + timedelta(days=i), float((i * 7) % 11), datetime(2024, 1, 1), 1, i)
+            for s, n in (("A", 40), ("B", 300), (None, 35)) for i in range(n)]
+    lines = spark.createDataFrame(rows, "symbol string, bar_ts timestamp_ntz, close double, ingestion_timestamp timestamp_ntz, "
+                                        "batch_id long, line_no int")
+
+    def latest(part, whole):
+        return features.latest_rows(features.labelled_closes(curate.closes(part, whole), whole), 30, whole=whole)
+
+    counts = lines.groupBy("symbol").agg(F.count(F.lit(1)).alias("rows"))
+    mixed = sequence.by_length(lines, counts, latest, longest=100)
+    got, plain = ({(r["symbol"], r["bar_ts"]): r for r in df.where("symbol IS NOT NULL").collect()} for df in (mixed, latest(lines, True)))
+    assert len(got) == 60 and got == plain
+
+
+def test_labelled_rows_are_shuffled_once(spark):
+    """Merging, indicators, labels and the latest rows of short series share one exchange."""
+    lines = spark.createDataFrame([("A", datetime(2020, 1, 1), 1.0, datetime(2024, 1, 1), 1, 1)],
+                                  "symbol string, bar_ts timestamp_ntz, close double, ingestion_timestamp timestamp_ntz, batch_id long, line_no int")
+    rows = features.latest_rows(features.labelled_closes(curate.closes(lines, True), True), 30, whole=True)
+    assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
