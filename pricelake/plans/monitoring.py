@@ -24,11 +24,12 @@ def next_moves(days: DataFrame, closes: DataFrame) -> DataFrame:
     """
     both = days.select("symbol", "date").distinct().withColumn("asked", F.lit(True)).join(
         closes.where(F.col("close").isNotNull()).select("symbol", "date", "close"), ["symbol", "date"], "full_outer")
-    by_day = Window.partitionBy("symbol").orderBy("date")
+    # Both frames grow by one row at a time; one that shrinks would be summed up anew for every row.
+    by_day, back = Window.partitionBy("symbol").orderBy("date"), Window.partitionBy("symbol").orderBy(F.desc("date"))
     return both.select(
         "symbol", "date", "asked",
         F.last("close", ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, -1)).alias("last"),
-        F.first("close", ignorenulls=True).over(by_day.rowsBetween(0, Window.unboundedFollowing)).alias("next"),
+        F.last("close", ignorenulls=True).over(back.rowsBetween(Window.unboundedPreceding, 0)).alias("next"),
     ).where("asked").drop("asked")
 
 
