@@ -55,11 +55,22 @@ def _smooth_chunk(rows: pd.DataFrame) -> pd.DataFrame:
     )
 
 
+def _before_first(first: dict | pd.Series) -> dict:
+    """The averages before a series' first bar that leave them at that bar's values."""
+    return {"fast": first["close"], "slow": first["close"], "signal": 0.0, "up": max(first["change"], 0.0), "down": max(-first["change"], 0.0)}
+
+
+def _smooth_series(rows: pd.DataFrame) -> pd.DataFrame:
+    """The averages of a whole series."""
+    rows = _smooth_chunk(rows)
+    left = faded(_before_first(rows.iloc[0]), rows[SEQ].to_numpy(dtype=float))
+    return rows.assign(**{c: rows[c] + left[c] for c in STATE})
+
+
 def _chain(chunks: pd.DataFrame) -> pd.DataFrame:
     """The averages before each chunk of one symbol, from the chunks' own last values."""
     chunks = chunks.sort_values("chunk")
-    first = chunks.iloc[0]
-    state = {"fast": first["close"], "slow": first["close"], "signal": 0.0, "up": max(first["change"], 0.0), "down": max(-first["change"], 0.0)}
+    state = _before_first(chunks.iloc[0])
     before = []
     for chunk in chunks.to_dict("records"):
         before.append([chunk["symbol"], chunk["chunk"], *[state[c] for c in STATE]])
@@ -68,29 +79,37 @@ def _chain(chunks: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(before, columns=["symbol", "chunk", *STATE])
 
 
-def add_rsi_macd(bars: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def add_rsi_macd(bars: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS, whole: bool = False) -> DataFrame:
     """(symbol, bar_ts, close, rsi, macd, macd_signal) of all bars with a close.
 
     Averages start at their first value. ``rsi`` is NULL on a symbol's first bar and as long as its
-    close has never changed.
+    close has never changed. Series that fit one task (``whole``) need no chunks.
     """
     def changes(frame: DataFrame, w: WindowSpec) -> DataFrame:
         # The first bar borrows the second one's change, which leaves the averages of gains and losses at their first value.
         return frame.withColumn("change", F.coalesce(F.col("close") - F.lag("close").over(w), F.lead("close").over(w) - F.col("close"), F.lit(0.0)))
 
     priced = bars.where(F.col("close").isNotNull()).select("symbol", "bar_ts", "close")
-    series = over_series(priced, ["symbol"], ["bar_ts"], changes, 1, 1, chunk_rows=chunk_rows, keep_position=True)
+    series = over_series(priced, ["symbol"], ["bar_ts"], changes, 1, 1, chunk_rows=chunk_rows, keep_position=True, whole=whole)
+    averages = ", ".join(f"{c} double" for c in STATE)
+    if whole:
+        schema = f"symbol string, bar_ts timestamp_ntz, close double, {SEQ} long, change double, {averages}"
+        return _strength_and_macd(series.select("symbol", "bar_ts", "close", SEQ, "change").groupBy("symbol").applyInPandas(_smooth_series, schema))
     series = series.withColumn("chunk", F.floor((F.col(SEQ) - 1) / chunk_rows).cast("long"))
-    schema = f"symbol string, bar_ts timestamp_ntz, close double, {SEQ} long, change double, chunk long, " + ", ".join(f"{c} double" for c in STATE)
+    schema = f"symbol string, bar_ts timestamp_ntz, close double, {SEQ} long, change double, chunk long, {averages}"
     smoothed = series.select("symbol", "bar_ts", "close", SEQ, "change", "chunk").groupBy("symbol", "chunk").applyInPandas(_smooth_chunk, schema)
     ends = smoothed.groupBy("symbol", "chunk").agg(
         F.count(F.lit(1)).alias("n"), F.max_by(F.struct(*STATE), SEQ).alias("last"), F.min_by(F.struct("close", "change"), SEQ).alias("first"))
     starts = ends.select("symbol", "chunk", "n", "last.*", "first.*").groupBy("symbol").applyInPandas(
-        _chain, "symbol string, chunk long, " + ", ".join(f"{c} double" for c in STATE))
+        _chain, f"symbol string, chunk long, {averages}")
     starts = starts.select("symbol", "chunk", F.struct(*STATE).alias("start"))
     left = faded({c: F.col(f"start.{c}") for c in STATE}, (F.col(SEQ) - F.col("chunk") * chunk_rows).cast("double"))
     total: dict[str, Column] = {c: F.col(c) + left[c] for c in STATE}
-    return smoothed.join(starts, ["symbol", "chunk"]).withColumns(total).select(
+    return _strength_and_macd(smoothed.join(starts, ["symbol", "chunk"]).withColumns(total))
+
+
+def _strength_and_macd(averages: DataFrame) -> DataFrame:
+    return averages.select(
         "symbol", "bar_ts", "close",
         F.when((F.col(SEQ) > 1) & (F.col("up") + F.col("down") > 0), 100 * F.col("up") / (F.col("up") + F.col("down"))).alias("rsi"),
         (F.col("fast") - F.col("slow")).alias("macd"), F.col("signal").alias("macd_signal"),

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
+from pricelake.operators.curate import closes
 from pricelake.operators.sequence import over_series
 from pricelake.operators.smoothing import add_rsi_macd
 from pricelake.plans import bars
@@ -58,7 +59,7 @@ def return_spikes(spark: SparkSession, tables: str, threshold: float = 0.2) -> D
 
 def rsi_macd(spark: SparkSession, tables: str) -> DataFrame:
     """Relative strength index, MACD and its signal line for every curated bar with a close."""
-    return add_rsi_macd(bars.curated_bars(spark, tables))
+    return bars.by_length(spark, tables, lambda lines, whole: add_rsi_macd(closes(lines, whole), whole=whole))
 
 
 def indicator_coverage(spark: SparkSession, tables: str, expected: Sequence[str] = tuple(FEATURES)) -> DataFrame:

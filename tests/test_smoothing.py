@@ -22,8 +22,8 @@ def _expected(closes):
     return out
 
 
-@pytest.mark.parametrize("chunk_rows", [7, 1000])
-def test_smoothed_indicators_equal_a_plain_loop(spark, chunk_rows):
+@pytest.mark.parametrize(("chunk_rows", "whole"), [(7, False), (1000, False), (1000, True)])
+def test_smoothed_indicators_equal_a_plain_loop(spark, chunk_rows, whole):
     draw = random.Random(1)
     series = {"LONG": [draw.uniform(5, 9) for _ in range(90)], "FLAT": [3.0] * 20, "LATE": [4.0] * 9 + [5.0, 4.5], "ONE": [2.0], "NONE": []}
     start = datetime(2024, 1, 1)
@@ -31,7 +31,7 @@ def test_smoothed_indicators_equal_a_plain_loop(spark, chunk_rows):
     rows += [(s, start + timedelta(hours=5), None, 0) for s in series]  # a missing close does not interrupt the series
     bars = spark.createDataFrame(rows, "symbol string, bar_ts timestamp_ntz, close double, change int")
     got = {}
-    for r in sorted(add_rsi_macd(bars, chunk_rows).collect(), key=lambda r: r["bar_ts"]):
+    for r in sorted(add_rsi_macd(bars, chunk_rows, whole).collect(), key=lambda r: r["bar_ts"]):
         got.setdefault(r["symbol"], []).append((r["rsi"], r["macd"], r["macd_signal"]))
     assert set(got) == {s for s, closes in series.items() if closes}
     for s, values in got.items():
