@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelake.functions.model import linear_score, sigmoid
+from pricelake.operators import curate as cur
+from pricelake.operators import features as feat
 from pricelake.operators import logistic
 from pricelake.operators.drift import distribution_distance
 from pricelake.operators.sequence import SEQ, with_position
@@ -16,6 +18,10 @@ from pricelake.schemas import FEATURES
 from pricelake.sources import tables as src
 
 
+FIT_COLUMNS = ["symbol", "year", "n_train", "intercept", "weights"]
+FITS = "symbol string, year int, n_train int, intercept double, weights array<double>"
+
+
 def next_moves(days: DataFrame, closes: DataFrame) -> DataFrame:
     """For each (symbol, date) of ``days``: ``last``, the latest close dated before it, and ``next``,
     the earliest dated on or after it; NULL if there is none.
@@ -55,22 +61,15 @@ def feature_drift(spark: SparkSession, tables: str) -> DataFrame:
     return distribution_distance(live.where(F.col("value").isNotNull() & ~F.isnan("value")), training)
 
 
-def walk_forward(rows: DataFrame, n: int = models.TRAINING_ROWS) -> DataFrame:
+def walk_forward(rows: DataFrame, n: int = models.TRAINING_ROWS, whole: bool = False) -> DataFrame:
     """Backtest of labelled rows per symbol and calendar year: symbol, year, n_train, bars, accuracy,
     strategy_return and hold_return.
 
-    Each year's model is fitted on the symbol's ``n`` latest rows before it, so windows overlap and a row
-    is copied to every year whose window reaches it. Years whose training rows lack a label, or whose
-    fit does not converge, are left out. A return multiplies next_close / close over the year's rows (only those
+    Each year's model is fitted on the symbol's ``n`` latest rows before it, so windows overlap. If
+    each series fits one task (``whole``), that task cuts the windows; else a row is copied to every year
+    whose window reaches it. Years whose training rows lack a label, or whose fit does not converge, are left out. A return multiplies next_close / close over the year's rows (only those
     predicted to rise, for the strategy); rows where either is zero count as 1.
     """
-    placed = with_position(rows, ["symbol"], ["bar_ts"]).withColumn("year", F.year("bar_ts"))
-    years = placed.groupBy("symbol", "year").agg(F.min(SEQ).alias("begins"))
-    starts = years.groupBy("symbol").agg(F.collect_list(F.struct("year", "begins")).alias("years"))  # one entry per calendar year
-    reached = F.filter("years", lambda y: (y["begins"] > F.col(SEQ)) & (y["begins"] - n <= F.col(SEQ)))
-    training = placed.join(starts, "symbol").select("symbol", F.explode(reached).alias("y"), "bar_ts", *FEATURES, "label").select(
-        "symbol", "y.year", "bar_ts", *FEATURES, "label")
-
     def fit(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values("bar_ts")
         row = {"symbol": part["symbol"].iloc[0], "year": part["year"].iloc[0], "n_train": len(part), "intercept": None, "weights": None}
@@ -82,7 +81,26 @@ def walk_forward(rows: DataFrame, n: int = models.TRAINING_ROWS) -> DataFrame:
                 pass
         return pd.DataFrame([row])
 
-    fits = training.groupBy("symbol", "year").applyInPandas(fit, "symbol string, year int, n_train int, intercept double, weights array<double>")
+    if whole:
+        def fit_years(series: pd.DataFrame) -> pd.DataFrame:
+            series = series.sort_values("bar_ts")
+            begins = series.reset_index(drop=True).drop_duplicates("year").index
+            return pd.concat([fit(series.iloc[max(0, b - n):b].assign(year=series["year"].iloc[b])) for b in begins if b] or [pd.DataFrame(columns=FIT_COLUMNS)])
+
+        placed = rows.withColumn("year", F.year("bar_ts"))
+        return _traded(placed, placed.select("symbol", "year", "bar_ts", *FEATURES, "label").groupBy("symbol").applyInPandas(fit_years, FITS))
+
+    placed = with_position(rows, ["symbol"], ["bar_ts"]).withColumn("year", F.year("bar_ts"))
+    years = placed.groupBy("symbol", "year").agg(F.min(SEQ).alias("begins"))
+    starts = years.groupBy("symbol").agg(F.collect_list(F.struct("year", "begins")).alias("years"))  # one entry per calendar year
+    reached = F.filter("years", lambda y: (y["begins"] > F.col(SEQ)) & (y["begins"] - n <= F.col(SEQ)))
+    training = placed.join(starts, "symbol").select("symbol", F.explode(reached).alias("y"), "bar_ts", *FEATURES, "label").select(
+        "symbol", "y.year", "bar_ts", *FEATURES, "label")
+    return _traded(placed, training.groupBy("symbol", "year").applyInPandas(fit, FITS))
+
+
+def _traded(placed: DataFrame, fits: DataFrame) -> DataFrame:
+    """Each year's rows traded by that year's fit."""
     fits = fits.where("intercept IS NOT NULL").withColumn("features", F.array(*map(F.lit, FEATURES)))
     rise = (sigmoid(linear_score()) >= 0.5).cast("int")
     growth = F.when((F.col("close") != 0) & (F.col("next_close") != 0), F.log(F.col("next_close") / F.col("close"))).otherwise(0.0)
@@ -93,7 +111,8 @@ def walk_forward(rows: DataFrame, n: int = models.TRAINING_ROWS) -> DataFrame:
 
 def walk_forward_backtest(spark: SparkSession, tables: str) -> DataFrame:
     """The direction model traded year by year, trained on earlier bars only."""
-    return walk_forward(models.labelled_features(spark, tables))
+    return bars.by_length(
+        spark, tables, lambda lines, whole: walk_forward(feat.labelled_closes(cur.closes(lines, whole), whole), whole=whole))
 
 
 LIVE_ACCURACY_SQL = f"""
