@@ -84,7 +84,8 @@ def served_models(spark: SparkSession, wh: zones.Warehouse) -> DataFrame:
 def promote(spark: SparkSession, wh: zones.Warehouse, window: DataFrame, registered: DataFrame,
             model_version: str) -> DataFrame:
     """Train a model per symbol on the earlier rows of ``window`` (labelled rows), register it, judge it
-    against ``registered`` on the latest rows, and make the winner the served version.
+    against ``registered`` on the latest rows, and make the winner the served version. A window is small
+    enough for one task.
 
     Symbols whose new fit fails are still judged with the registered models that apply to them.
     """
@@ -93,7 +94,7 @@ def promote(spark: SparkSession, wh: zones.Warehouse, window: DataFrame, registe
     new = materialize(fits.withColumn("saved_at", F.lit(models.utc_now()).cast("timestamp_ntz")).select(*MODELS.names))
     models.register_models(spark, wh.models, new)
     candidates = registered.select(*MODELS.names, F.lit(False).alias("is_new")).unionByName(new.withColumn("is_new", F.lit(True)))
-    winners = materialize(best_models(judge(feat.latest_share(window, models.TEST_SHARE), candidates)))
+    winners = materialize(best_models(judge(feat.latest_share(window, models.TEST_SHARE, whole=True), candidates)))
     record_served(spark, wh, winners)
     return winners
 
@@ -107,6 +108,6 @@ def promote_models(spark: SparkSession, tables: str, model_version: str = "v1t",
     wh = zones.open_warehouse(spark, warehouse)
     delivered = src.models(spark, tables)
     models.register_models(spark, wh.models, delivered)
-    window = feat.latest_rows(models.labelled_features(spark, tables), n)
+    window = models.training_window(spark, tables, n)
     return promote(spark, wh, window, delivered, model_version).select(
         "symbol", "model_version", "accuracy", "n_test", "candidates", "is_new")
