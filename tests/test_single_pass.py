@@ -35,3 +35,13 @@ def test_training_values_are_counted_once_and_placed_between_the_cuts(spark):
     values = [(cuts, v) for v in (0.0, 1.0, 1.5, 128.0, 254.5, 255.0, 256.0)]
     placed = drift._with_piece(spark.createDataFrame(values, "cuts array<double>, value double"))
     assert [r["piece"] for r in placed.orderBy("value").collect()] == [0, 0, 1, 127, 254, 254, 255]
+
+
+def test_accepted_lines_are_read_without_validating_their_files_again(spark):
+    tables = f"{checkpoint_root(spark)}/tests/{uuid.uuid4().hex}"
+    for name, table in zip(("load_batches", "bar_lines"), _delivery(spark, _bars(3))):
+        table.write.parquet(f"{tables}/{name}.parquet")
+    lines = bars.accepted_raw_lines(spark, tables)
+    assert lines.count() == 3
+    # One scan of the lines, one of the load times.
+    assert _plan(lines).count("FileScan parquet") == 2 and "BroadcastHashJoin" in _plan(lines)
