@@ -45,3 +45,12 @@ def test_accepted_lines_are_read_without_validating_their_files_again(spark):
     assert lines.count() == 3
     # One scan of the lines, one of the load times.
     assert _plan(lines).count("FileScan parquet") == 2 and "BroadcastHashJoin" in _plan(lines)
+
+
+def test_the_stored_training_window_takes_one_shuffle(spark):
+    wh, rows = _stored(spark, 40)
+    window = models.stored_window(spark, wh)
+    assert _plan(window).count("Exchange hashpartitioning") == 1
+    assert window.count() == 2 * 37
+    assert models.stored_window(spark, wh, ["B"]).select("symbol").distinct().collect() == [("B",)]
+    assert models.stored_window(spark, _wh(spark)).count() == 0
