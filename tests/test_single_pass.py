@@ -47,6 +47,11 @@ def test_accepted_lines_are_read_without_validating_their_files_again(spark):
     assert _plan(lines).count("FileScan parquet") == 2 and "BroadcastHashJoin" in _plan(lines)
 
 
+def test_an_indicator_run_keeps_its_rows_by_column(spark):
+    _, rows = _stored(spark, 40)
+    assert rows.count() == 80 and rows.inputFiles()
+
+
 def test_the_stored_training_window_takes_one_shuffle(spark):
     wh, rows = _stored(spark, 40)
     window = models.stored_window(spark, wh)
