@@ -59,3 +59,13 @@ def test_the_stored_training_window_takes_one_shuffle(spark):
     assert window.count() == 2 * 37
     assert models.stored_window(spark, wh, ["B"]).select("symbol").distinct().collect() == [("B",)]
     assert models.stored_window(spark, _wh(spark)).count() == 0
+
+
+def test_models_are_paired_with_rows_in_one_pass(spark):
+    rows = spark.range(3).select(F.element_at(F.array(F.lit("A"), F.lit("B"), F.lit(None)), (F.col("id") + 1).cast("int")).alias("symbol"))
+    made_up = [("all", None, 0.0, [1.0], ["ma_7"]), ("own", "A", 0.0, [1.0], ["ma_7"])]
+    table = spark.createDataFrame(made_up, "model_version string, symbol string, intercept double, weights array<double>, features array<string>")
+    pairs = models.applying_models(rows, table)
+    assert _plan(pairs).count("Range (") == 1
+    assert {tuple(r) for r in pairs.select("symbol", "model_version").collect()} == {("A", "all"), ("A", "own"), ("B", "all"), (None, "all")}
+    assert models.applying_models(rows, table.where("symbol IS NOT NULL")).count() == 1
