@@ -69,3 +69,12 @@ def test_models_are_paired_with_rows_in_one_pass(spark):
     assert _plan(pairs).count("Range (") == 1
     assert {tuple(r) for r in pairs.select("symbol", "model_version").collect()} == {("A", "all"), ("A", "own"), ("B", "all"), (None, "all")}
     assert models.applying_models(rows, table.where("symbol IS NOT NULL")).count() == 1
+
+
+def test_the_latest_features_need_only_the_latest_bars(spark):
+    made_up = [(s, datetime.fromisoformat(d), float(100 + i * i % 13), i, datetime(2024, 6, 1), 1) for s in "AB" for i, d in enumerate(_bars(50))]
+    lines = spark.createDataFrame(made_up, "symbol string, bar_ts timestamp_ntz, close double, line_no int, ingestion_timestamp timestamp_ntz, batch_id long")
+    full = add_indicators(lines).where("line_no = 49")
+    for whole in (True, False):
+        got = _sorted(models.latest_features(lines, whole), ["symbol", "bar_ts", *FEATURES])
+        assert [[round(v, 9) for v in r[2:]] for r in got] == [[round(v, 9) for v in r[2:]] for r in _sorted(full, ["symbol", "bar_ts", *FEATURES])]
