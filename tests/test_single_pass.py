@@ -78,3 +78,15 @@ def test_the_latest_features_need_only_the_latest_bars(spark):
     for whole in (True, False):
         got = _sorted(models.latest_features(lines, whole), ["symbol", "bar_ts", *FEATURES])
         assert [[round(v, 9) for v in r[2:]] for r in got] == [[round(v, 9) for v in r[2:]] for r in _sorted(full, ["symbol", "bar_ts", *FEATURES])]
+
+
+def test_each_step_of_the_pooled_fit_reads_only_its_columns(spark, monkeypatch):
+    # Made-up labelled rows.
+    rows = spark.range(50).select(
+        F.lit("A").alias("symbol"), F.timestamp_seconds("id").cast("timestamp_ntz").alias("bar_ts"),
+        *[F.rand(k).alias(f) for k, f in enumerate(FEATURES)], (F.col("id") % 2).cast("int").alias("label"))
+    monkeypatch.setattr(models, "labelled_features", lambda *_: rows)
+    fitted = []
+    monkeypatch.setattr(models.logistic, "fit_pooled", lambda train, _: fitted.append(train) or [0.0] * 6)
+    assert models.pooled_direction_model(spark, "").first()["n_test"] == 10
+    assert fitted[0].inputFiles()
